@@ -77,3 +77,31 @@ def sessions(df: DataFrame, ts: Column, keys: Sequence[str], gap: Column | str,
             .withColumn("session_start", F.col("_session.start"))
             .withColumn("session_end", F.col("_session.end"))
             .drop("_session"))
+
+
+def session_starts(df: DataFrame, key: str, ts: str, gap: int,
+                   bucket_size: int = 3600) -> DataFrame:
+    """Tag every row with the start of its session (``session_start``).
+
+    Per key, a row more than ``gap`` after the previous row starts a new
+    session.  Gaps are found per (key, time bucket) with a halo of the
+    previous bucket's last ``gap`` seconds; session starts are then carried
+    forward by a bucketed running maximum.  A busy key is thus processed in
+    many tasks, and a session may span any number of buckets.
+    """
+    from pyspark.sql import Window
+
+    from eventlens.operators.patterns import HALO, TBUCKET, with_halo
+    from eventlens.operators.scan import bucketed_prefix
+
+    rows = with_halo(df, ts, bucket_size, gap)
+    w = Window.partitionBy(key, TBUCKET).orderBy(ts)
+    marked = (rows.withColumn("_prev_ts", F.lag(ts).over(w))
+              .where(~F.col(HALO))
+              .withColumn("_start", F.when(F.col("_prev_ts").isNull()
+                                           | (F.col(ts) - F.col("_prev_ts") > gap), F.col(ts)))
+              .drop("_prev_ts", HALO, TBUCKET))
+    tagged = bucketed_prefix(marked, [key], F.floor(F.col(ts) / bucket_size),
+                             [F.col(ts), F.col("_start").desc_nulls_last()],
+                             {"session_start": ("max", F.col("_start"))})
+    return tagged.drop("_start")

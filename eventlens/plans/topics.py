@@ -19,7 +19,7 @@ from eventlens.operators.lateness import with_watermark_trace
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import bucketed_prefix
 from eventlens.operators.windows import sliding
-from eventlens.session import use_utc
+from eventlens.session import job_folder, use_utc
 from eventlens.sources.logs import split_rejects
 from eventlens.sources.tables import read_table
 
@@ -404,7 +404,7 @@ def hourly_text_rows(df: DataFrame, pattern: str, zone: str = SHANGHAI) -> DataF
 def write_text_buckets(rows: DataFrame, path: str, max_records_per_file: int = 100_000) -> None:
     """Write lines as UTF-8 text, one folder per bucket; rerunning replaces
     the output instead of appending duplicate lines."""
-    (rows.repartition("bucket").write.mode("overwrite")
+    (rows.write.mode("overwrite")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("bucket").text(path))
 
@@ -428,6 +428,22 @@ def word_text_rows(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_text_rows(topic(spark, folder, "words"), "yyyy-MM-dd-HH")
 
 
+def click_line_hourly_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive non-null click lines into hourly ``yyyyMMddHH`` text folders
+    and return what the written files hold."""
+    path = job_folder(spark, "click_line_hourly_archive")
+    write_text_buckets(click_line_hourly_rows(spark, folder), path)
+    return read_text_buckets(spark, path)
+
+
+def word_text_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export word messages into ``yyyy-MM-dd-HH`` text folders (Shanghai
+    time) and return what the written files hold."""
+    path = job_folder(spark, "word_text_export")
+    write_text_buckets(word_text_rows(spark, folder), path)
+    return read_text_buckets(spark, path)
+
+
 WORD_TEXT_ROWS_SQL = """
 SELECT strftime(CAST(msg_ts AS TIMESTAMP) + INTERVAL 8 HOUR, '%Y-%m-%d-%H') AS bucket, value AS line
 FROM queue_messages WHERE topic = 'words' AND value IS NOT NULL
