@@ -57,9 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, S3, ...) before running jobs that keep state")
-        root = tempfile.mkdtemp(prefix="eventlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
