@@ -15,9 +15,12 @@ from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.time import floor_to
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
 # Aggregates that can be combined from pane partials: fn -> (pane agg, merge agg).
 _PANE_AGGS = {
     "count": (lambda c: F.count(c), lambda c: F.sum(c)),
@@ -40,14 +43,23 @@ def tumbling(df: DataFrame, ts_ms: Column, size_ms: int, keys: Sequence[str | Co
 
 
 def sliding(df: DataFrame, ts_ms: Column, size_ms: int, slide_ms: int,
-            keys: Sequence[str], aggs: dict[str, tuple[str, Column]]) -> DataFrame:
-    """Aggregate per key and sliding window through panes.
+            keys: Sequence[str], aggs: dict[str, tuple[str, Column]],
+            sweep_above: int = 16) -> DataFrame:
+    """Aggregate per key and sliding window.
 
     ``aggs`` maps output names to ``(fn, column)`` with ``fn`` in count, sum,
-    min, max.  Only windows holding at least one row are produced.
+    min, max.  Only windows holding at least one row are produced.  When a
+    row falls in more than ``sweep_above`` windows and all aggregates are
+    counts or integer sums, the sweep form is used; otherwise panes are fanned
+    out to their windows and re-aggregated.
     """
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
+    invertible = all(fn in ("count", "sum") for fn, _ in aggs.values())
+    integral = all(fn == "count" or isinstance(df.select(c).schema[0].dataType, _INTEGRAL)
+                   for fn, c in aggs.values())
+    if size_ms // slide_ms > sweep_above and invertible and integral:
+        return sliding_sweep(df, ts_ms, size_ms, slide_ms, keys, aggs)
     pane = gcd(size_ms, slide_ms)
     panes = (df.withColumn("_pane", floor_to(ts_ms, pane))
              .groupBy(*keys, "_pane")
@@ -62,6 +74,56 @@ def sliding(df: DataFrame, ts_ms: Column, size_ms: int, slide_ms: int,
             .drop("_win"))
 
 
+def sliding_sweep(df: DataFrame, ts_ms: Column, size_ms: int, slide_ms: int,
+                  keys: Sequence[str], aggs: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Sliding-window counts and integer sums by a sweep over change points.
+
+    Rows are combined into panes of one slide.  A pane enters the windows
+    starting at ``pane - size + slide`` and leaves from ``pane + slide`` on, so
+    it becomes two change points (+measures, -measures).  A running sum over a
+    key's change points gives the measures for every window start up to the
+    next change point, and only windows holding rows are generated.  The work
+    before the output is proportional to the number of panes, and each output
+    row is produced once, instead of fanning every pane out to
+    ``size / slide`` windows and aggregating again.
+
+    The running sum is ordered per key over its change points: two per
+    non-empty pane, so bounded by the key's time span divided by the slide,
+    however many rows the key has.
+    """
+    from pyspark.sql import Window
+
+    measures = {"_rows": F.count(F.lit(1))}
+    for name, (fn, c) in aggs.items():
+        measures[name] = F.count(c) if fn == "count" else F.sum(c)
+        if fn == "sum":
+            measures[f"_nn_{name}"] = F.count(c)
+    panes = (df.withColumn("_pane", floor_to(ts_ms, slide_ms)).groupBy(*keys, "_pane")
+             .agg(*[m.alias(n) for n, m in measures.items()]))
+    sign = F.explode(F.array(
+        F.struct((F.col("_pane") - size_ms + slide_ms).alias("pt"), F.lit(1).alias("sign")),
+        F.struct((F.col("_pane") + slide_ms).alias("pt"), F.lit(-1).alias("sign"))))
+    deltas = (panes.select(*keys, *measures, sign.alias("_d"))
+              .groupBy(*keys, F.col("_d.pt").alias("_pt"))
+              .agg(*[F.sum(F.col(n) * F.col("_d.sign")).alias(n) for n in measures]))
+    w = Window.partitionBy(*keys).orderBy("_pt")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = deltas.select(*keys, "_pt", F.lead("_pt").over(w).alias("_next"),
+                           *[F.sum(n).over(running).alias(n) for n in measures])
+    out = (levels.where(F.col("_rows") > 0)
+           .withColumn("_win", F.explode(F.sequence(F.col("_pt"), F.col("_next") - slide_ms,
+                                                    F.lit(slide_ms)))))
+    cols = []
+    for name, (fn, _) in aggs.items():
+        if fn == "sum":
+            cols.append(F.when(F.col(f"_nn_{name}") > 0, F.col(name)).cast("long").alias(name))
+        else:
+            cols.append(F.col(name).cast("long").alias(name))
+    return out.select(*keys, *cols,
+                      F.timestamp_millis(F.col("_win")).alias("window_start"),
+                      F.timestamp_millis(F.col("_win") + size_ms).alias("window_end"))
+
+
 def sessions(df: DataFrame, ts: Column, keys: Sequence[str], gap: Column | str,
              aggs: Sequence[Column]) -> DataFrame:
     """Event-time sessions per key with a fixed or per-row gap.

@@ -49,10 +49,12 @@ def test_salted_lookup_equals_broadcast_lookup(spark, codes, salts):
 
 @SETTINGS
 @given(times=st.lists(st.integers(0, 120_000), min_size=1, max_size=40),
-       size_slide=st.sampled_from([(10_000, 5_000), (30_000, 10_000), (20_000, 20_000)]))
+       size_slide=st.sampled_from([(10_000, 5_000), (30_000, 10_000), (20_000, 20_000),
+                                   (100_000, 5_000)]))
 def test_panes_equal_spark_sliding_window(spark, times, size_slide):
     size, slide = size_slide
-    df = spark.createDataFrame([("k", t, t % 7) for t in times], "k string, ts_ms long, v long")
+    df = spark.createDataFrame([("k" if t % 3 else None, t, t % 7 if t % 5 else None)
+                                for t in times], "k string, ts_ms long, v long")
     got = sliding(df, F.col("ts_ms"), size, slide, ["k"],
                   {"n": ("count", F.lit(1)), "s": ("sum", F.col("v"))})
     want = (df.groupBy("k", F.window(F.timestamp_millis("ts_ms"), f"{size // 1000} seconds",
