@@ -61,5 +61,8 @@ def test_panes_equal_spark_sliding_window(spark, times, size_slide):
                                      f"{slide // 1000} seconds").alias("w"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"))
             .select("k", F.col("w.start").alias("window_start"), "n", "s"))
-    assert sorted(tuple(r) for r in got.select("k", "window_start", "n", "s").collect()) == \
-        sorted(tuple(r) for r in want.collect())
+    def key(row):
+        return tuple((v is None, v if v is not None else 0) for v in row)
+
+    assert sorted((tuple(r) for r in got.select("k", "window_start", "n", "s").collect()),
+                  key=key) == sorted((tuple(r) for r in want.collect()), key=key)
