@@ -20,6 +20,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import bucketed_prefix
 from eventlens.operators.windows import sliding
 from eventlens.session import job_folder, use_utc
+from eventlens.sinks.files import write_partitioned_parquet
 from eventlens.sources.logs import split_rejects
 from eventlens.sources.tables import read_table
 
@@ -174,7 +175,12 @@ def running_line_counts(words: DataFrame, zone: str = SHANGHAI) -> DataFrame:
 
 
 def word_line_running_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return running_line_counts(topic(spark, folder, "words"))
+    """Running line counts written as Parquet in year / month_day / hour
+    folders of Shanghai time; returns what the folders hold."""
+    path = job_folder(spark, "word_line_running_counts")
+    counts = running_line_counts(topic(spark, folder, "words"))
+    write_partitioned_parquet(counts, path, ["year", "month_day", "hour"])
+    return spark.read.schema(counts.schema).parquet(path).select(*counts.columns)
 
 
 WORD_LINE_RUNNING_COUNTS_SQL = """

@@ -58,3 +58,19 @@ def test_text_buckets_round_trip_and_rerun(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
     folders = sorted(n for n in os.listdir(path) if n.startswith("bucket="))
     assert folders == ["bucket=2026030100", "bucket=2026030101"]
+
+
+def test_queue_record_encoding(spark):
+    from eventlens.sinks.kafka import as_records
+    from eventlens.sources.queue import decode_records, starting_offsets_json
+
+    rows = spark.createDataFrame([("CN", "China", 0, 5), (None, "no match", 1, 6)],
+                                 "code string, country string, p int, o long")
+    recs = as_records(rows, "code", "country", {"source_offset": "o"})
+    assert recs.columns == ["key", "value", "headers"]
+    assert {(r.key, r.value) for r in recs.collect()} == {("CN", "China"), (None, "no match")}
+    raw = spark.createDataFrame(
+        [("t", 0, 7, None, bytearray(b"k"), bytearray(b"v"))],
+        "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    assert decode_records(raw).first().value == "v"
+    assert starting_offsets_json({"words": {0: 13, 1: 4}}) == '{"words": {"0": 13, "1": 4}}'
