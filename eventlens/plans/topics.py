@@ -20,7 +20,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import bucketed_prefix
 from eventlens.operators.windows import sliding
 from eventlens.session import job_folder, use_utc
-from eventlens.sinks.files import write_partitioned_parquet
+from eventlens.sinks.files import clustered, write_partitioned_parquet
 from eventlens.sources.logs import split_rejects
 from eventlens.sources.tables import read_table
 
@@ -179,7 +179,8 @@ def word_line_running_counts(spark: SparkSession, folder: str) -> DataFrame:
     folders of Shanghai time; returns what the folders hold."""
     path = job_folder(spark, "word_line_running_counts")
     counts = running_line_counts(topic(spark, folder, "words"))
-    write_partitioned_parquet(counts, path, ["year", "month_day", "hour"])
+    write_partitioned_parquet(counts, path, ["year", "month_day", "hour"],
+                              ["year", "month_day", "hour", "msg_partition", "msg_offset"])
     return spark.read.schema(counts.schema).parquet(path).select(*counts.columns)
 
 
@@ -410,7 +411,7 @@ def hourly_text_rows(df: DataFrame, pattern: str, zone: str = SHANGHAI) -> DataF
 def write_text_buckets(rows: DataFrame, path: str, max_records_per_file: int = 100_000) -> None:
     """Write lines as UTF-8 text, one folder per bucket; rerunning replaces
     the output instead of appending duplicate lines."""
-    (rows.write.mode("overwrite")
+    (clustered(rows, ["bucket", "line"]).write.mode("overwrite")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("bucket").text(path))
 

@@ -7,13 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+def clustered(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Range-partition rows on ``order`` before a partitioned write.
+
+    Each task then holds a contiguous slice (say, of hours) and writes into
+    few folders, instead of every task writing a small file into every
+    folder; a busy folder is still split over several tasks because the
+    ranges continue into the columns after the folder columns.
+    """
+    return df.repartitionByRange(*order)
+
+
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[str],
-                              mode: str = "overwrite") -> None:
+                              cluster_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write Parquet under one folder per value of ``partition_by``.
 
     With dynamic partition overwrite only the folders present in ``df`` are
     replaced, so re-running a slice of time never duplicates rows.
     """
+    if cluster_by:
+        df = clustered(df, list(cluster_by))
     (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
