@@ -50,6 +50,21 @@ PEOPLE_LABELS_SQL = "SELECT name, ip, 'name:' || name AS name_label, 'ip: ' || i
                     "FROM people"
 
 
+# SQL functions for SQL users of the people view: display labels.
+LABEL_FUNCTIONS = {
+    "name_label": "CREATE OR REPLACE TEMPORARY FUNCTION name_label(name STRING) "
+                  "RETURNS STRING RETURN concat('name:', name)",
+    "ip_label": "CREATE OR REPLACE TEMPORARY FUNCTION ip_label(ip STRING) "
+                "RETURNS STRING RETURN concat('ip: ', ip)",
+}
+
+
+def register_label_functions(spark: SparkSession) -> None:
+    """Make ``name_label`` and ``ip_label`` callable from Spark SQL."""
+    for statement in LABEL_FUNCTIONS.values():
+        spark.sql(statement)
+
+
 def average(df: DataFrame, column: str, truncate_sum: bool = False) -> DataFrame:
     """Mean of a column as a 64-bit integer sum over the count of non-null
     values (nulls skipped); ``truncate_sum`` truncates a fractional sum to an

@@ -110,6 +110,16 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
         .alias("token_count"))
 
 
+def observe_token_totals(words: DataFrame, name: str = "token_totals") -> DataFrame:
+    """Attach job-wide message and token counters to a word-message
+    DataFrame (batch or stream) without a separate pass: the totals are
+    reported through ``pyspark.sql.Observation`` or a stream's progress."""
+    text = before_first_tab("value")
+    return words.observe(name, F.count(F.col("value")).alias("message_count"),
+                         F.sum(F.when(F.col("value").isNotNull(),
+                                      F.size(split_fields(text, " ")))).alias("token_count"))
+
+
 TOKEN_TOTALS_SQL = f"""
 SELECT count(*) AS message_count, coalesce(sum(len({_WORD_FIELDS})), 0) AS token_count
 FROM ({_WORD_TEXT})

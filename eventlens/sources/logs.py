@@ -55,3 +55,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Lines of text files as a ``value`` column (a file stream when
+    ``streaming``; new files in the folder are picked up on each trigger)."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.text(path)
