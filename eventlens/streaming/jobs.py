@@ -476,3 +476,117 @@ def run_topic_ingest(spark: SparkSession, sources: Sequence[str], positions: Dat
     run_until_caught_up(records.writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", checkpoint).option("path", out))
     return spark.read.schema(records.schema).parquet(out)
+
+
+# ---------------------------------------------------------------- line counts
+
+
+LINE_COUNT_STATE = T.StructType([
+    T.StructField("line", T.StringType()),
+    T.StructField("line_count", T.LongType()),
+])
+
+
+def line_count_writer(spark: SparkSession, state: str, out: str, zone: str = "Asia/Shanghai"):
+    """``foreachBatch`` function continuing per-line running counts.
+
+    Counts so far are kept as a table of (line, count) rows per batch; the
+    latest row of each line is its count.  A batch numbers its rows per line
+    in (message time, partition, offset) order with a bucketed running count,
+    adds the count so far, writes the rows under a batch folder partitioned
+    by year / month_day / hour (a replayed batch replaces its own folder) and
+    records the new counts of the lines it touched.
+    """
+    from eventlens.functions.text import before_first_tab
+    from eventlens.functions.time import local_format
+    from eventlens.operators.scan import bucketed_prefix
+    from eventlens.sinks.files import clustered
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = (batch.where(F.col("value").isNotNull())
+                 .withColumn("line", before_first_tab("value")))
+        numbered = bucketed_prefix(
+            lines, ["line"], F.floor(F.unix_seconds("msg_ts") / 3600),
+            [F.col("msg_ts"), F.col("msg_partition"), F.col("msg_offset")],
+            {"_n": ("count", F.lit(1))})
+        try:
+            before = latest_rows(read_batches(spark, state, LINE_COUNT_STATE)
+                                 .where(F.col(BATCH_ID) < batch_id), ["line"])
+        except Exception:
+            before = spark.createDataFrame([], LINE_COUNT_STATE)
+        rows = (numbered.join(before, "line", "left")
+                .withColumn("running_count", F.coalesce("line_count", F.lit(0)) + F.col("_n"))
+                .select("msg_partition", "msg_offset", "line", "running_count",
+                        local_format("msg_ts", zone, "yyyy").alias("year"),
+                        local_format("msg_ts", zone, "MMdd").alias("month_day"),
+                        local_format("msg_ts", zone, "HH").alias("hour"),
+                        F.lit(batch_id).cast("long").alias(BATCH_ID)))
+        rows.persist()
+        try:
+            (clustered(rows.drop(BATCH_ID),
+                       ["year", "month_day", "hour", "msg_partition", "msg_offset"])
+             .write.mode("overwrite").partitionBy("year", "month_day", "hour")
+             .parquet(f"{out}/{BATCH_ID}={batch_id}"))
+            (rows.groupBy("line").agg(F.max("running_count").alias("line_count"))
+             .write.mode("overwrite").parquet(f"{state}/{BATCH_ID}={batch_id}"))
+        finally:
+            rows.unpersist()
+
+    return write
+
+
+LINE_COUNT_SCHEMA = T.StructType([
+    T.StructField("msg_partition", T.IntegerType()),
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("running_count", T.LongType()),
+    T.StructField("year", T.StringType()),
+    T.StructField("month_day", T.StringType()),
+    T.StructField("hour", T.StringType()),
+])
+
+
+def run_line_counts(spark: SparkSession, sources: Sequence[str], run: str,
+                    topic: str = "words") -> DataFrame:
+    """Running counts of each word-message line, resumable from ``run``."""
+    use_utc(spark)
+    messages = read_stream(spark, sources, "queue_messages").where(
+        ~F.col(END_MARKER) & (F.col("topic") == topic))
+    run_until_caught_up(messages.writeStream.option("checkpointLocation", f"{run}/checkpoint")
+                        .foreachBatch(line_count_writer(spark, f"{run}/state", f"{run}/out")))
+    return read_batches(spark, f"{run}/out", LINE_COUNT_SCHEMA).drop(BATCH_ID)
+
+
+# ---------------------------------------------------------------- visitors
+
+
+def unique_visitor_counts(events: DataFrame, lateness: str = "1 day") -> DataFrame:
+    """Exact distinct page-view users per hour from a behaviour stream.
+
+    Users are deduplicated per hour within the watermark, then counted; an
+    hour is emitted once the watermark passes its end (append mode).
+    """
+    pv = (events.where((F.col("behavior") == "pv") & F.col("ts_s").isNotNull()
+                       | F.col(END_MARKER))
+          .withColumn("event_time", F.timestamp_seconds("ts_s"))
+          .withWatermark("event_time", lateness))
+    pv = without_markers(pv, "event_time")
+    firsts = (pv.withColumn("w", F.window("event_time", "1 hour"))
+              .dropDuplicates(["user_id", "w"]))
+    return (firsts.groupBy("w").agg(F.count(F.lit(1)).alias("uv_count"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "uv_count"))
+
+
+def run_unique_visitors(spark: SparkSession, sources: Sequence[str], out: str,
+                        checkpoint: str, lateness: str = "1 day") -> DataFrame:
+    use_utc(spark)
+    counts = unique_visitor_counts(read_stream(spark, sources, "user_behavior"), lateness)
+    run_until_caught_up(counts.writeStream.format("parquet").outputMode("append")
+                        .option("checkpointLocation", checkpoint).option("path", out))
+    return spark.read.schema(counts.schema).parquet(out)
+
+
+def word_line_running_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return run_line_counts(spark, [table_path(folder, "queue_messages")],
+                           job_folder(spark, "word_line_running_counts"))
