@@ -190,8 +190,9 @@ def reconcile(pay: DataFrame, rec: DataFrame, before: int = RECEIPT_BEFORE_S,
             "no_payment": no_payment}
 
 
-def write_routes(routes: dict[str, DataFrame], path: str, mode: str = "overwrite") -> None:
-    """Write each route to its own folder under ``path``."""
+def write_reconciliation(routes: dict[str, DataFrame], path: str,
+                         mode: str = "overwrite") -> None:
+    """Write matched, no_receipt and no_payment rows to their own folders."""
     for name, df in routes.items():
         df.write.mode(mode).parquet(f"{path.rstrip('/')}/{name}")
 

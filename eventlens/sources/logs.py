@@ -51,6 +51,7 @@ def split_rejects(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[D
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite") -> None:
+    """Write a DataFrame as a Parquet table (replacing an earlier run)."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -62,3 +63,10 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     ``streaming``; new files in the folder are picked up on each trigger)."""
     reader = spark.readStream if streaming else spark.read
     return reader.text(path)
+
+
+def publish_split(valid: DataFrame, rejects: DataFrame, path: str) -> None:
+    """Write the valid rows to ``path/valid`` and the rejects, with their
+    reason, to ``path/rejects``."""
+    write_table(valid, f"{path.rstrip('/')}/valid")
+    write_table(rejects, f"{path.rstrip('/')}/rejects")

@@ -74,3 +74,33 @@ def test_queue_record_encoding(spark):
         "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
     assert decode_records(raw).first().value == "v"
     assert starting_offsets_json({"words": {0: 13, 1: 4}}) == '{"words": {"0": 13, "1": 4}}'
+
+
+def test_ingest_outputs_written_as_tables(spark, small_dir):
+    from eventlens.plans import orders, traffic
+    from eventlens.sources.logs import publish_split
+
+    path = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "behavior")
+    valid, rejects = traffic.split_behavior_log(traffic.behavior_log(spark, small_dir))
+    publish_split(valid, rejects, path)
+    back_valid = spark.read.parquet(f"{path}/valid")
+    back_rejects = spark.read.parquet(f"{path}/rejects")
+    total = spark.read.parquet(os.path.join(small_dir, "user_behavior.parquet")).count()
+    assert back_valid.count() + back_rejects.count() == total
+    assert back_rejects.where("reject_reason IS NULL").count() == 0
+
+    routes = orders.reconcile(orders.payments(orders.order_log(spark, small_dir)),
+                              orders.receipts(orders.receipt_log(spark, small_dir)))
+    out = os.path.join(tempfile.mkdtemp(prefix="recon-"), "routes")
+    orders.write_reconciliation(routes, out)
+    for name, df in routes.items():
+        assert spark.read.parquet(f"{out}/{name}").count() == df.count()
+
+
+def test_ingest_time_windows_cover_all_messages(spark, small_dir):
+    from eventlens.plans import topics
+
+    counts = topics.ingest_time_stamping(spark, small_dir)
+    total = spark.read.parquet(os.path.join(small_dir, "queue_messages.parquet")).count()
+    assert sum(r.message_count for r in counts.collect()) == total
+    assert counts.where("window_end <= window_start").count() == 0
