@@ -94,11 +94,14 @@ def failure_bursts(df: DataFrame, key: str, ts: str, is_fail: Column, is_reset:
     """Bursts of at least ``n`` failures inside ``[t0, t0 + within]``.
 
     The first failure outside an open burst opens one; a reset inside it
-    cancels it.  Rows of other kinds are ignored.  Because a burst never
-    outlives a gap longer than ``within``, the relevant rows of a key are cut
-    into independent segments at such gaps; each segment is folded in time
-    order by a JVM-side ``aggregate``.  Segment starts are propagated with a
-    bucketed running maximum, so no key is sorted in one task.
+    cancels it.  Rows of other kinds are ignored.  A burst never outlives a
+    gap longer than ``within``, and after a reset no burst is open, so the
+    relevant rows of a key are cut into independent segments after such gaps
+    and after every reset; each segment is folded in time order by a
+    JVM-side ``aggregate``.  Segment starts are propagated with a bucketed
+    running maximum, so no key is sorted in one task.  Only an unbroken run
+    of failures at most ``within`` apart stays one segment, because where a
+    burst starts in it depends on where the run began.
 
     Returns key, ``first_ts``, ``last_ts``, ``fail_count``.
     """
@@ -107,9 +110,11 @@ def failure_bursts(df: DataFrame, key: str, ts: str, is_fail: Column, is_reset:
     rows = with_halo(rel, ts, bucket_size, within)
     w = Window.partitionBy(key, TBUCKET).orderBy(F.col(ts), F.col("_kind"))
     starts = (rows.withColumn("_prev_ts", F.lag(ts).over(w))
+              .withColumn("_prev_kind", F.lag("_kind").over(w))
               .where(~F.col(HALO))
               .withColumn("_start", F.when(F.col("_prev_ts").isNull()
-                                           | (F.col(ts) - F.col("_prev_ts") > within), F.col(ts))))
+                                           | (F.col(ts) - F.col("_prev_ts") > within)
+                                           | (F.col("_prev_kind") == 0), F.col(ts))))
     segmented = bucketed_prefix(
         starts, [key], F.floor(F.col(ts) / bucket_size),
         [F.col(ts), F.col("_kind"), F.col("_start").desc_nulls_last()],
