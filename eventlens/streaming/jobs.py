@@ -590,3 +590,121 @@ def run_unique_visitors(spark: SparkSession, sources: Sequence[str], out: str,
 def word_line_running_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return run_line_counts(spark, [table_path(folder, "queue_messages")],
                            job_folder(spark, "word_line_running_counts"))
+
+
+# ---------------------------------------------------------------- revised top-N
+
+
+RANKING_SCHEMA = T.StructType([
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("item", T.StringType()),
+    T.StructField("event_count", T.LongType()),
+])
+_WINDOW_COUNT_STATE = T.StructType([
+    T.StructField("ws", T.LongType()),
+    T.StructField("item", T.StringType()),
+    T.StructField("event_count", T.LongType()),
+])
+_MAX_STATE = T.StructType([T.StructField("max_event_ms", T.LongType())])
+
+
+def revised_top_n_writer(spark: SparkSession, run: str, n: int = 3, size_s: int = 60,
+                         slide_s: int = 5, delay_s: int = 1, lateness_s: int = 3):
+    """``foreachBatch`` function keeping top-``n`` rankings of sliding
+    windows up to date as (late) activity messages arrive.
+
+    Per batch: the watermark before each row is the largest event time of
+    earlier arrivals (earlier batches, then earlier rows of this batch) minus
+    ``delay_s``; a row counts in each of its windows still open for lateness;
+    rows counted nowhere go to ``late/``.  Counts per (window, item) are
+    added to the stored counts, and every window the batch changed is ranked
+    again and written to ``rankings/`` as a revision.  All outputs are
+    written per batch id, so a replayed batch replaces its own files.
+    """
+    from eventlens.functions.time import floor_to
+    from eventlens.operators.lateness import with_watermark_trace
+    from eventlens.operators.ranking import top_n
+    from eventlens.plans.topics import parse_activities
+
+    size, slide = size_s * 1000, slide_s * 1000
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def earlier(name: str, schema: T.StructType) -> DataFrame:
+            try:
+                return read_batches(spark, f"{run}/{name}", schema).where(
+                    F.col(BATCH_ID) < batch_id)
+            except Exception:
+                return spark.createDataFrame(
+                    [], T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType())]))
+
+        acts, _ = parse_activities(batch)
+        acts = acts.withColumn("_t", F.unix_millis("event_time"))
+        prev_max = earlier("max", _MAX_STATE).agg(F.max("max_event_ms")).first()[0]
+        traced = with_watermark_trace(
+            acts, F.col("_t"), [F.col("msg_ts"), F.col("msg_partition"), F.col("msg_offset")],
+            F.floor(F.unix_seconds("msg_ts") / 3600), 0)
+        seen = F.greatest(F.col("max_before_ms"), F.lit(prev_max).cast("long"))
+        traced = traced.withColumn("watermark_ms", seen - delay_s * 1000)
+        traced.persist()
+        try:
+            last = floor_to(F.col("_t"), slide)
+            open_for = F.col("watermark_ms").isNull() | (
+                F.col("watermark_ms") < F.col("_ws") + size - 1 + lateness_s * 1000)
+            fanned = traced.withColumn(
+                "_ws", F.explode(F.sequence(floor_to(F.col("_t") - size + slide, slide), last,
+                                            F.lit(slide))))
+            deltas = (fanned.where(open_for).groupBy(F.col("_ws").alias("ws"), "item")
+                      .agg(F.count(F.lit(1)).alias("_delta")))
+            late = traced.where(F.col("watermark_ms").isNotNull() & (
+                F.col("watermark_ms") >= last + size - 1 + lateness_s * 1000))
+            late.drop("_t", "max_before_ms").write.mode("overwrite").parquet(
+                f"{run}/late/{BATCH_ID}={batch_id}")
+            before = latest_rows(earlier("counts", _WINDOW_COUNT_STATE), ["ws", "item"])
+            touched = deltas.select("ws").distinct()
+            counts = (before.join(touched, "ws")
+                      .join(deltas, ["ws", "item"], "full_outer")
+                      .select("ws", "item", (F.coalesce("event_count", F.lit(0))
+                                             + F.coalesce("_delta", F.lit(0))).alias("event_count")))
+            counts.persist()
+            try:
+                counts.write.mode("overwrite").parquet(f"{run}/counts/{BATCH_ID}={batch_id}")
+                ranked = top_n(counts, ["ws"], [F.desc("event_count"), F.asc("item")], n)
+                (ranked.select(F.timestamp_millis(F.col("ws") + size).alias("window_end"),
+                               F.col("rank").cast("int"), "item", "event_count")
+                 .write.mode("overwrite").parquet(f"{run}/rankings/{BATCH_ID}={batch_id}"))
+            finally:
+                counts.unpersist()
+            (traced.agg(F.max("_t").alias("max_event_ms"))
+             .select(F.greatest("max_event_ms", F.lit(prev_max).cast("long"))
+                     .alias("max_event_ms"))
+             .write.mode("overwrite").parquet(f"{run}/max/{BATCH_ID}={batch_id}"))
+        finally:
+            traced.unpersist()
+
+    return write
+
+
+def current_rankings(spark: SparkSession, run: str) -> DataFrame:
+    """The latest revision of every window's ranking."""
+    revisions = read_batches(spark, f"{run}/rankings", RANKING_SCHEMA)
+    latest = revisions.groupBy("window_end").agg(F.max(BATCH_ID).alias("_latest"))
+    return (revisions.join(latest, "window_end")
+            .where(F.col(BATCH_ID) == F.col("_latest"))
+            .select("window_end", "rank", "item", "event_count"))
+
+
+def run_revised_top_n(spark: SparkSession, sources: Sequence[str], run: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Revised top-3 rankings of the activity topic, resumable from ``run``."""
+    use_utc(spark)
+    messages = read_stream(spark, sources, "queue_messages", max_files_per_trigger).where(
+        ~F.col(END_MARKER) & (F.col("topic") == "activities"))
+    run_until_caught_up(messages.writeStream.option("checkpointLocation", f"{run}/checkpoint")
+                        .foreachBatch(revised_top_n_writer(spark, run)))
+    return current_rankings(spark, run)
+
+
+def hot_activity_top_n_late_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return run_revised_top_n(spark, [table_path(folder, "queue_messages")],
+                             job_folder(spark, "hot_activity_top_n_late"))

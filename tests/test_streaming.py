@@ -104,3 +104,21 @@ def test_unique_visitors_stream(spark, small_dir):
     out = jobs.run_unique_visitors(spark, [os.path.join(small_dir, "user_behavior.parquet"),
                                            marker], f"{run}/out", f"{run}/ckpt")
     assert_same(out, traffic.HOURLY_UNIQUE_VISITORS_SQL, small_dir)
+
+
+def test_revised_top_n_stream_ends_at_batch_rankings(spark, small_dir):
+    run = tempfile.mkdtemp(prefix="topn-stream-")
+    feed = os.path.join(run, "feed")
+    os.makedirs(feed)
+    import pyarrow.compute as pc
+
+    table = pq.read_table(os.path.join(small_dir, "queue_messages.parquet"))
+    table = table.filter(pc.equal(table["topic"], "activities")).sort_by("msg_ts")
+    third = table.num_rows // 3
+    for i in range(3):
+        pq.write_table(table.slice(i * third, third if i < 2 else None),
+                       os.path.join(feed, f"part-{i}.parquet"))
+    out = jobs.run_revised_top_n(spark, [feed], f"{run}/job", max_files_per_trigger=1)
+    assert_same(out, topics.HOT_ACTIVITY_TOP_N_LATE_SQL, small_dir)
+    revisions = spark.read.parquet(f"{run}/job/rankings")
+    assert revisions.select("batch_id").distinct().count() == 3
