@@ -1,8 +1,10 @@
 """App marketing jobs: channel promotion counts and funnels.
 
 The one-hour windows slide every five seconds, so each event belongs to 720
-windows.  Events are first counted per five-second pane and only pane counts
-are fanned out (``eventlens.operators.windows.sliding``).
+windows.  Events are first counted per five-second pane, and window counts
+come from a sweep over pane change points (``eventlens.operators.windows``),
+so the work follows the number of panes and output windows, not 720 copies
+of every event.
 """
 
 from __future__ import annotations
@@ -73,6 +75,30 @@ FROM w GROUP BY 3, 4
 """
 
 
+def promotion_counts_with_totals(spark: SparkSession, folder: str, size_ms: int = HOUR_MS,
+                                 slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Channel / behaviour counts and the all-channel totals in one pass.
+
+    Rows are read and combined into panes once; the total of each pane is
+    added as one more key (channel and behaviour both ``total``) before the
+    windows are computed, the way a grouping set adds a grand total.
+    """
+    events = without_uninstalls(app_marketing(spark, folder)).where(F.col("ts_ms").isNotNull())
+    panes = (events.groupBy("channel", "behavior",
+                            (F.col("ts_ms") - F.pmod("ts_ms", F.lit(slide_ms))).alias("_pane"))
+             .agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_total", F.lit(False)))
+    totals = (panes.groupBy("_pane").agg(F.sum("_n").alias("_n"))
+              .select(F.lit("total").alias("channel"), F.lit("total").alias("behavior"),
+                      "_pane", "_n", F.lit(True).alias("_total")))
+    both = panes.unionByName(totals)
+    # The _total flag keeps a channel that happens to be named "total" apart.
+    counts = sliding(both, F.col("_pane"), size_ms, slide_ms, ["channel", "behavior", "_total"],
+                     {"event_count": ("sum", F.col("_n"))})
+    return counts.select("channel", "behavior", "window_start", "window_end",
+                         F.col("event_count").cast("long").alias("event_count"))
+
+
 def marketing_daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
     events = app_marketing(spark, folder).where(F.col("ts_ms").isNotNull())
 

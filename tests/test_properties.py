@@ -66,3 +66,13 @@ def test_panes_equal_spark_sliding_window(spark, times, size_slide):
 
     assert sorted((tuple(r) for r in got.select("k", "window_start", "n", "s").collect()),
                   key=key) == sorted((tuple(r) for r in want.collect()), key=key)
+
+
+def test_counts_with_totals_in_one_pass(spark, small_dir):
+    from eventlens.plans import marketing
+
+    one = marketing.promotion_counts_with_totals(spark, small_dir)
+    two = marketing.channel_promotion_counts(spark, small_dir).unionByName(
+        marketing.marketing_totals(spark, small_dir))
+    assert one.exceptAll(two).count() == 0
+    assert two.exceptAll(one).count() == 0
