@@ -104,3 +104,22 @@ def test_ingest_time_windows_cover_all_messages(spark, small_dir):
     total = spark.read.parquet(os.path.join(small_dir, "queue_messages.parquet")).count()
     assert sum(r.message_count for r in counts.collect()) == total
     assert counts.where("window_end <= window_start").count() == 0
+
+
+def test_jdbc_update_failure_rolls_back(spark):
+    import pytest
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    store = spark.createDataFrame([("main", "words", 0, 5, "x")],
+                                  "monitor_type string, topic string, topic_partition int, "
+                                  "stored_offset long, update_time string")
+    (store.write.format("jdbc").option("url", url).option("dbtable", '"offset_store"')
+     .option("createTableColumnTypes",
+             "monitor_type VARCHAR(20), topic VARCHAR(20), update_time VARCHAR(20)")
+     .options(**DERBY).save())
+    positions = spark.createDataFrame([("words", 0, 42)],
+                                      "topic string, topic_partition int, next_offset long")
+    with pytest.raises(Exception):
+        jdbc.advance_positions(spark, url, "no_such_table", "main", positions, DERBY)
+    rows = [tuple(r) for r in jdbc.read_table(spark, url, "offset_store", DERBY).collect()]
+    assert rows == [("main", "words", 0, 5, "x")]
