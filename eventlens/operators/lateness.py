@@ -19,10 +19,15 @@ from eventlens.operators.scan import bucketed_prefix
 
 def with_watermark_trace(df: DataFrame, event_ms: Column, arrival: Sequence[Column],
                          bucket: Column, delay_ms: int = 0,
-                         keys: Sequence[str] = ()) -> DataFrame:
+                         keys: Sequence[str] = (), marker: Column | None = None) -> DataFrame:
     """Add ``max_before_ms`` (largest earlier event time) and
-    ``watermark_ms`` (that minus ``delay_ms``), both null for the first row."""
-    traced = bucketed_prefix(df.withColumn("_event_ms", event_ms), keys, bucket, arrival,
+    ``watermark_ms`` (that minus ``delay_ms``), both null for the first row.
+
+    With ``marker`` (a boolean column) only marker rows move the watermark,
+    as with punctuated watermarks carried in the data itself.
+    """
+    moving = event_ms if marker is None else F.when(marker, event_ms)
+    traced = bucketed_prefix(df.withColumn("_event_ms", moving), keys, bucket, arrival,
                              {"max_before_ms": ("max", F.col("_event_ms"))}, inclusive=False)
     return (traced.withColumn("watermark_ms", F.col("max_before_ms") - F.lit(delay_ms))
             .drop("_event_ms"))

@@ -78,18 +78,40 @@ FROM c
 # ---------------------------------------------------------------- status
 
 
-def order_statuses(orders: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
-    """Paid, paid late, timed out or paid without create, per order."""
+def order_statuses(orders: DataFrame, timeout_s: int = TIMEOUT_S,
+                   grace_s: int | None = None) -> DataFrame:
+    """Paid, paid late, timed out or paid without create, per order.
+
+    The earliest create ``c`` and earliest pay ``p`` of an order pair up;
+    the pair is ``paid`` when ``p - c < timeout_s`` (a pay before its create
+    included) and ``paid_late`` otherwise.  With ``grace_s`` (how long a
+    stream waits for the other side) they pair only if ``p`` lies in
+    ``[c - grace_s, c + timeout_s + grace_s]``; otherwise the order gives
+    both a ``timeout`` row and a ``paid_without_create`` row.  Without
+    ``grace_s`` any create and pay pair up.
+    """
     per_order = (orders.where(F.col("event_type").isin("create", "pay") & F.col("ts_s").isNotNull())
                  .groupBy("order_id")
                  .agg(F.min(F.when(F.col("event_type") == "create", F.col("ts_s"))).alias("c"),
                       F.min(F.when(F.col("event_type") == "pay", F.col("ts_s"))).alias("p")))
-    status = (F.when(F.col("c").isNotNull() & F.col("p").isNotNull(),
-                     F.when(F.col("p") - F.col("c") < timeout_s, "paid").otherwise("paid_late"))
-              .when(F.col("c").isNotNull(), "timeout")
-              .otherwise("paid_without_create"))
-    return per_order.select("order_id", status.alias("status"),
-                            from_seconds("c").alias("create_ts"), from_seconds("p").alias("pay_ts"))
+    both = F.col("c").isNotNull() & F.col("p").isNotNull()
+    if grace_s is not None:
+        both = both & (F.col("p") >= F.col("c") - grace_s) \
+            & (F.col("p") <= F.col("c") + timeout_s + grace_s)
+    pair = F.struct(F.when(F.col("p") - F.col("c") < timeout_s, "paid")
+                    .otherwise("paid_late").alias("status"),
+                    F.col("c").alias("c"), F.col("p").alias("p"))
+    alone = F.array_compact(F.array(
+        F.when(F.col("c").isNotNull(), F.struct(F.lit("timeout").alias("status"),
+                                                F.col("c").alias("c"),
+                                                F.lit(None).cast("long").alias("p"))),
+        F.when(F.col("p").isNotNull(), F.struct(F.lit("paid_without_create").alias("status"),
+                                                F.lit(None).cast("long").alias("c"),
+                                                F.col("p").alias("p")))))
+    rows = per_order.select("order_id", F.explode(
+        F.when(both, F.array(pair)).otherwise(alone)).alias("_r"))
+    return rows.select("order_id", F.col("_r.status").alias("status"),
+                       from_seconds("_r.c").alias("create_ts"), from_seconds("_r.p").alias("pay_ts"))
 
 
 def order_status(spark: SparkSession, folder: str) -> DataFrame:

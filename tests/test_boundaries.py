@@ -195,3 +195,25 @@ def test_ip_numbers(spark):
                                                                                T.StringType())]))
     got = [r.n for r in df.select(ip_number("ip").alias("n")).collect()]
     assert got == [3232235528, 16909060, -1, 256, None, 167772161, None]
+
+
+def test_order_status_with_grace(spark):
+    rows = [(1, "create", None, 0), (1, "pay", "a", 899),
+            (2, "create", None, 0), (2, "pay", "b", 900),
+            (3, "create", None, 0), (3, "pay", "c", 961)]
+    df = spark.createDataFrame(rows, "order_id long, event_type string, tx_id string, ts_s long")
+    from eventlens.plans.orders import order_statuses
+
+    got = sorted((r.order_id, r.status) for r in order_statuses(df, grace_s=60).collect())
+    assert got == [(1, "paid"), (2, "paid_late"), (3, "paid_without_create"), (3, "timeout")]
+    unlimited = sorted((r.order_id, r.status) for r in order_statuses(df).collect())
+    assert unlimited == [(1, "paid"), (2, "paid_late"), (3, "paid_late")]
+
+
+def test_punctuated_watermark(spark):
+    df = spark.createDataFrame([(1, 10_000, False), (2, 20_000, True), (3, 15_000, False),
+                                (4, 30_000, False)], "seq long, ts_ms long, mark boolean")
+    traced = lateness.with_watermark_trace(df, F.col("ts_ms"), [F.col("seq")], F.lit(0),
+                                           1000, marker=F.col("mark"))
+    got = [r.watermark_ms for r in traced.orderBy("seq").collect()]
+    assert got == [None, None, 19_000, 19_000]
