@@ -122,3 +122,51 @@ SELECT *, CASE WHEN clicks > 0 THEN installs / clicks END AS install_rate FROM (
          count(*) FILTER (WHERE behavior = 'UNINSTALL') AS uninstalls
   FROM app_marketing WHERE ts_ms IS NOT NULL GROUP BY 1, 2)
 """
+
+
+def channel_install_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and UTC day of a user's first CLICK on it: users who
+    clicked, users who then installed (first INSTALL at or after the first
+    CLICK), and the mean and longest time from click to install in seconds.
+
+    Each user's installs on a channel are joined to that user's first click
+    there (one row per user and channel, so the join adds no pairs) and the
+    earliest install not before the click is kept; the daily figures are
+    then aggregated per (day, channel).
+    """
+    events = app_marketing(spark, folder).where(F.col("ts_ms").isNotNull())
+    clicks = (events.where(F.col("behavior") == "CLICK").groupBy("user_id", "channel")
+              .agg(F.min("ts_ms").alias("click_ms")))
+    installs = events.where(F.col("behavior") == "INSTALL").select(
+        F.col("user_id").alias("_u"), F.col("channel").alias("_c"),
+        F.col("ts_ms").alias("install_ms"))
+    same_user = ((F.col("user_id") == F.col("_u")) & F.col("channel").eqNullSafe(F.col("_c"))
+                 & (F.col("install_ms") >= F.col("click_ms")))
+    per_user = (clicks.join(installs, same_user, "left")
+                .groupBy("user_id", "channel", "click_ms")
+                .agg(F.min("install_ms").alias("install_ms")))
+    latency = (F.col("install_ms") - F.col("click_ms")) / 1000.0
+    return (per_user.groupBy(utc_date_of_millis("click_ms").alias("click_date"), "channel")
+            .agg(F.count(F.lit(1)).alias("clickers"),
+                 F.count("install_ms").alias("installers"),
+                 F.avg(latency).alias("avg_latency_s"),
+                 F.max(latency).alias("max_latency_s")))
+
+
+CHANNEL_INSTALL_LATENCY_SQL = """
+WITH c AS (
+  SELECT user_id, channel, min(ts_ms) AS click_ms FROM app_marketing
+  WHERE behavior = 'CLICK' AND ts_ms IS NOT NULL GROUP BY ALL
+), i AS (
+  SELECT c.user_id, c.channel, c.click_ms, min(a.ts_ms) AS install_ms
+  FROM c LEFT JOIN app_marketing a
+    ON a.user_id = c.user_id AND a.channel IS NOT DISTINCT FROM c.channel
+   AND a.behavior = 'INSTALL' AND a.ts_ms >= c.click_ms
+  GROUP BY ALL
+)
+SELECT CAST(make_timestamp(click_ms * 1000) AS DATE) AS click_date, channel,
+       count(*) AS clickers, count(install_ms) AS installers,
+       avg((install_ms - click_ms) / 1000.0) AS avg_latency_s,
+       max((install_ms - click_ms) / 1000.0) AS max_latency_s
+FROM i GROUP BY 1, 2
+"""

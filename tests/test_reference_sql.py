@@ -22,6 +22,7 @@ CASES = [
     (ads, "ad_clicks_by_province"), (ads, "ad_fraud_daily_report"),
     (ads, "suspicious_users_daily"),
     (marketing, "marketing_daily_funnel"), (marketing, "marketing_totals"),
+    (marketing, "channel_install_latency"),
     (orders, "order_pay_timeout"), (orders, "order_status"), (orders, "order_funnel_daily"),
     (orders, "tx_receipt_match"), (orders, "payment_reconciliation"),
     (orders, "reconciliation_daily_summary"), (orders, "payment_channel_daily"),
