@@ -413,6 +413,21 @@ def dictionary_version_writer(spark: SparkSession, state: str):
     return write
 
 
+def run_dictionary_watch(spark: SparkSession, sources: Sequence[str], run: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch dictionary files; return the versions whose content changed
+    (snapshot_ts, line_count), remembered across restarts of ``run``."""
+    use_utc(spark)
+    state = f"{run}/dictionary"
+    run_until_caught_up(read_stream(spark, sources, "country_dict", max_files_per_trigger)
+                        .writeStream
+                        .option("checkpointLocation", f"{run}/dict_ckpt")
+                        .foreachBatch(dictionary_version_writer(spark, state)))
+    versions = read_batches(spark, f"{state}/versions", VERSION_SCHEMA)
+    return (versions.where(F.col("snapshot_ts") == F.col("content_ts"))
+            .select("snapshot_ts", "line_count"))
+
+
 def dictionary_entries(spark: SparkSession, state: str) -> DataFrame:
     """Entries of every recorded version (repeated versions share content)."""
     versions = read_batches(spark, f"{state}/versions", VERSION_SCHEMA).select(

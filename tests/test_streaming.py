@@ -122,3 +122,24 @@ def test_revised_top_n_stream_ends_at_batch_rankings(spark, small_dir):
     assert_same(out, topics.HOT_ACTIVITY_TOP_N_LATE_SQL, small_dir)
     revisions = spark.read.parquet(f"{run}/job/rankings")
     assert revisions.select("batch_id").distinct().count() == 3
+
+
+def test_dictionary_watch_remembers_digest_across_restarts(spark, small_dir):
+    from eventlens.plans import enrichment
+
+    run = tempfile.mkdtemp(prefix="dict-watch-")
+    feed = os.path.join(run, "feed")
+    os.makedirs(feed)
+    table = pq.read_table(os.path.join(small_dir, "country_dict.parquet")).sort_by(
+        [("snapshot_ts", "ascending"), ("line_no", "ascending")])
+    stamps = sorted(set(table["snapshot_ts"].to_pylist()))
+    for i, stamp in enumerate(stamps):
+        import pyarrow.compute as pc
+
+        part = table.filter(pc.equal(table["snapshot_ts"], stamp))
+        pq.write_table(part, os.path.join(feed, f"v{i:03d}.parquet"))
+        if i in (len(stamps) // 2, len(stamps) - 1):
+            changed = jobs.run_dictionary_watch(spark, [feed], f"{run}/job", 1)
+    assert_same(changed, enrichment.DICTIONARY_CHANGE_DETECTION_SQL, small_dir)
+    batches = spark.read.parquet(f"{run}/job/dictionary/versions").select("batch_id")
+    assert batches.distinct().count() == len(stamps)
