@@ -123,3 +123,19 @@ def test_jdbc_update_failure_rolls_back(spark):
         jdbc.advance_positions(spark, url, "no_such_table", "main", positions, DERBY)
     rows = [tuple(r) for r in jdbc.read_table(spark, url, "offset_store", DERBY).collect()]
     assert rows == [("main", "words", 0, 5, "x")]
+
+
+def test_jdbc_partitioned_filtered_read(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    rows = [("main", "words", p, p * 10, "x") for p in range(8)] + [("other", "words", 0, 1, "y")]
+    store = spark.createDataFrame(rows, "monitor_type string, topic string, topic_partition int, "
+                                        "stored_offset long, update_time string")
+    (store.write.format("jdbc").option("url", url).option("dbtable", '"offset_store"')
+     .option("createTableColumnTypes",
+             "monitor_type VARCHAR(20), topic VARCHAR(20), update_time VARCHAR(20)")
+     .options(**DERBY).save())
+    parts = {**DERBY, "partitionColumn": "topic_partition", "lowerBound": "0",
+             "upperBound": "8", "numPartitions": "4"}
+    read = jdbc.read_positions(spark, url, "offset_store", "main", parts)
+    assert read.rdd.getNumPartitions() == 4
+    assert sorted(r.stored_offset for r in read.collect()) == [p * 10 for p in range(8)]
