@@ -50,7 +50,9 @@ _ENTRIES = f"""
   GROUP BY 1, 2
 """
 
-DICTIONARY_SNAPSHOT_PARSE_SQL = _ENTRIES
+DICTIONARY_SNAPSHOT_PARSE_SQL = f"""
+SELECT CAST(snapshot_ts AS TIMESTAMP) AS snapshot_ts, code, country FROM ({_ENTRIES})
+"""
 
 
 def dictionary_change_detection(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +66,7 @@ WITH v AS (
          count(*) AS line_count
   FROM country_dict GROUP BY 1
 )
-SELECT snapshot_ts, line_count FROM (
+SELECT CAST(snapshot_ts AS TIMESTAMP) AS snapshot_ts, line_count FROM (
   SELECT *, lag(content) OVER (ORDER BY snapshot_ts) AS prev FROM v)
 WHERE prev IS NULL OR prev <> content
 """
@@ -81,7 +83,7 @@ v AS (SELECT snapshot_ts, lag(snapshot_ts) OVER (ORDER BY snapshot_ts) AS prev_t
 cur AS (SELECT v.snapshot_ts, e.code, e.country FROM v JOIN e USING (snapshot_ts)
         WHERE v.prev_ts IS NOT NULL),
 old AS (SELECT v.snapshot_ts, e.code, e.country FROM v JOIN e ON e.snapshot_ts = v.prev_ts)
-SELECT coalesce(cur.snapshot_ts, old.snapshot_ts) AS snapshot_ts,
+SELECT CAST(coalesce(cur.snapshot_ts, old.snapshot_ts) AS TIMESTAMP) AS snapshot_ts,
        coalesce(cur.code, old.code) AS code,
        CASE WHEN old.code IS NULL THEN 'added' WHEN cur.code IS NULL THEN 'removed'
             ELSE 'changed' END AS change,

@@ -46,7 +46,7 @@ def _tumbling_sql(size: int, offset: int) -> str:
     return f"""
 SELECT tick_key, make_timestamp({start} * 1000) AS window_start,
        make_timestamp(({start} + {size}) * 1000) AS window_end,
-       count(*) AS tick_count, sum(tick_value) AS value_sum
+       count(*) AS tick_count, CAST(sum(tick_value) AS BIGINT) AS value_sum
 FROM ticks GROUP BY 1, 2, 3
 """
 
@@ -94,7 +94,7 @@ WITH g AS (
 )
 SELECT tick_key, make_timestamp(min(ts_ms) * 1000) AS session_start,
        make_timestamp(max(cover_end) * 1000) AS session_end, count(*) AS tick_count,
-       sum(tick_value) AS value_sum
+       CAST(sum(tick_value) AS BIGINT) AS value_sum
 FROM n GROUP BY tick_key, sid
 """
 
@@ -112,7 +112,7 @@ TICK_COUNT_WINDOW_PAIRS_SQL = """
 WITH r AS (SELECT *, row_number() OVER (ORDER BY seq) AS rn FROM ticks),
 g AS (SELECT *, (rn - 1) // 2 + 1 AS group_no FROM r)
 SELECT group_no, min(seq) AS first_seq, arg_min(tick_key, seq) AS tick_key,
-       sum(tick_value) AS value_sum
+       CAST(sum(tick_value) AS BIGINT) AS value_sum
 FROM g GROUP BY group_no HAVING count(*) = 2
 """
 
@@ -231,7 +231,7 @@ def tick_window_sums_with_lateness(spark: SparkSession, folder: str) -> DataFram
 TICK_WINDOW_SUMS_WITH_LATENESS_SQL = f"""
 SELECT tick_key, make_timestamp(ws * 1000) AS window_start,
        make_timestamp((ws + 2000) * 1000) AS window_end,
-       sum(tick_value) FILTER (WHERE status <> 'dropped') AS value_sum,
+       CAST(sum(tick_value) FILTER (WHERE status <> 'dropped') AS BIGINT) AS value_sum,
        count(*) FILTER (WHERE status = 'late_accepted') AS late_accepted,
        count(*) FILTER (WHERE status = 'dropped') AS dropped
 FROM ({_CLASSES}) GROUP BY tick_key, ws

@@ -121,7 +121,8 @@ def observe_token_totals(words: DataFrame, name: str = "token_totals") -> DataFr
 
 
 TOKEN_TOTALS_SQL = f"""
-SELECT count(*) AS message_count, coalesce(sum(len({_WORD_FIELDS})), 0) AS token_count
+SELECT count(*) AS message_count,
+       CAST(coalesce(sum(len({_WORD_FIELDS})), 0) AS BIGINT) AS token_count
 FROM ({_WORD_TEXT})
 """
 
