@@ -76,3 +76,16 @@ def test_counts_with_totals_in_one_pass(spark, small_dir):
         marketing.marketing_totals(spark, small_dir))
     assert one.exceptAll(two).count() == 0
     assert two.exceptAll(one).count() == 0
+
+
+def test_salted_fallback_equals_broadcast_for_dictionary_lookups(spark, odd_dir):
+    from eventlens.plans import enrichment
+    from eventlens.sources import dictionary
+
+    messages = enrichment.code_messages(spark, odd_dir)
+    entries = dictionary.snapshot_entries(enrichment.country_dict(spark, odd_dir))
+    for run in (enrichment.latest_lookup, enrichment.as_of_lookup):
+        small = run(messages, entries)
+        big = run(messages, entries, broadcast_limit=0)
+        assert small.exceptAll(big).count() == 0
+        assert big.exceptAll(small).count() == 0
