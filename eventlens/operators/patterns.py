@@ -66,9 +66,9 @@ def consecutive_runs(df: DataFrame, key: str, ts: str, is_hit: Column, n: int, w
             .select(key, F.col("_first_ts").alias("first_ts"), F.col(ts).alias("last_ts")))
 
 
-_BURST_FOLD = """
+_CHUNK_FOLD = """
 aggregate(
-  array_sort(events),
+  filter(events, e -> NOT e.halo OR (cand IS NOT NULL AND (e.ts > cand OR (e.ts = cand AND e.kind = 1)))),
   named_struct('s', CAST(NULL AS BIGINT), 'c', CAST(0 AS BIGINT), 'l', CAST(NULL AS BIGINT),
                'out', CAST(array() AS ARRAY<STRUCT<f: BIGINT, l: BIGINT, c: BIGINT>>)),
   (acc, e) -> CASE
@@ -83,9 +83,29 @@ aggregate(
       THEN named_struct('s', CAST(NULL AS BIGINT), 'c', CAST(0 AS BIGINT),
                         'l', CAST(NULL AS BIGINT), 'out', acc.out)
     ELSE acc END,
-  acc -> CASE WHEN acc.s IS NOT NULL AND acc.c >= {n}
-              THEN array_append(acc.out, named_struct('f', acc.s, 'l', acc.l, 'c', acc.c))
-              ELSE acc.out END)
+  acc -> named_struct(
+    'out', CASE WHEN acc.s IS NOT NULL AND acc.s + {within} < chunk_end AND acc.c >= {n}
+                THEN array_append(acc.out, named_struct('f', acc.s, 'l', acc.l, 'c', acc.c))
+                ELSE acc.out END,
+    'exit', CASE WHEN acc.s IS NOT NULL AND acc.s + {within} >= chunk_end THEN acc.s END))
+"""
+
+# Walks a key's chunks in order and keeps, per chunk, the entry state that the
+# chosen run of the previous chunk handed over (none unless it was the chunk
+# just before).
+_CHOOSE_PATH = """
+aggregate(
+  array_sort(runs),
+  named_struct('last_chunk', CAST(NULL AS BIGINT), 'last_exit', CAST(NULL AS BIGINT),
+               'chosen', CAST(array() AS ARRAY<STRUCT<chunk: BIGINT, cand: BIGINT>>)),
+  (acc, r) -> CASE
+    WHEN acc.last_chunk IS NOT NULL AND r.chunk = acc.last_chunk THEN acc
+    WHEN r.cand <=> (CASE WHEN acc.last_chunk = r.chunk - {chunk} THEN acc.last_exit END)
+      THEN named_struct('last_chunk', r.chunk, 'last_exit', r.exit,
+                        'chosen', array_append(acc.chosen,
+                                               named_struct('chunk', r.chunk, 'cand', r.cand)))
+    ELSE acc END,
+  acc -> acc.chosen)
 """
 
 
@@ -94,37 +114,44 @@ def failure_bursts(df: DataFrame, key: str, ts: str, is_fail: Column, is_reset:
     """Bursts of at least ``n`` failures inside ``[t0, t0 + within]``.
 
     The first failure outside an open burst opens one; a reset inside it
-    cancels it.  Rows of other kinds are ignored.  A burst never outlives a
-    gap longer than ``within``, and after a reset no burst is open, so the
-    relevant rows of a key are cut into independent segments after such gaps
-    and after every reset; each segment is folded in time order by a
-    JVM-side ``aggregate``.  Segment starts are propagated with a bucketed
-    running maximum, so no key is sorted in one task.  Only an unbroken run
-    of failures at most ``within`` apart stays one segment, because where a
-    burst starts in it depends on where the run began.
+    cancels it.  Rows of other kinds are ignored.
+
+    Where a burst starts depends on all earlier failures of a key, so the
+    rows are cut into chunks of ``bucket_size`` per key and each chunk is
+    folded (JVM-side ``aggregate``) once per possible state at its start: no
+    open burst, or a burst opened by one of the failures in the last
+    ``within`` of the previous chunk (those rows reach the chunk as a halo).
+    A chunk emits the bursts that close inside it and hands an open one to
+    the next chunk.  A final pass per key follows the hand-overs from chunk
+    to chunk; it holds one small row per chunk and start state, so it grows
+    with the key's time span, not with its number of rows.
 
     Returns key, ``first_ts``, ``last_ts``, ``fail_count``.
     """
     rel = (df.where(is_fail | is_reset)
            .select(key, ts, F.when(is_reset, 0).otherwise(1).alias("_kind")))
     rows = with_halo(rel, ts, bucket_size, within)
-    w = Window.partitionBy(key, TBUCKET).orderBy(F.col(ts), F.col("_kind"))
-    starts = (rows.withColumn("_prev_ts", F.lag(ts).over(w))
-              .withColumn("_prev_kind", F.lag("_kind").over(w))
-              .where(~F.col(HALO))
-              .withColumn("_start", F.when(F.col("_prev_ts").isNull()
-                                           | (F.col(ts) - F.col("_prev_ts") > within)
-                                           | (F.col("_prev_kind") == 0), F.col(ts))))
-    segmented = bucketed_prefix(
-        starts, [key], F.floor(F.col(ts) / bucket_size),
-        [F.col(ts), F.col("_kind"), F.col("_start").desc_nulls_last()],
-        {"_segment": ("max", F.col("_start"))})
-    grouped = (segmented.groupBy(key, "_segment")
-               .agg(F.collect_list(F.struct(F.col(ts).alias("ts"), F.col("_kind").alias("kind")))
-                    .alias("events")))
-    folded = grouped.select(key, F.explode(F.expr(_BURST_FOLD.format(n=n, within=within)))
-                            .alias("_b"))
-    return folded.select(key, F.col("_b.f").alias("first_ts"), F.col("_b.l").alias("last_ts"),
+    chunks = (rows.groupBy(key, F.col(TBUCKET).alias("chunk"))
+              .agg(F.array_sort(F.collect_list(F.struct(
+                  F.col(ts).alias("ts"), F.col("_kind").alias("kind"),
+                  F.col(HALO).alias("halo")))).alias("events")))
+    starts = F.array_union(
+        F.array(F.lit(None).cast("long")),
+        F.array_distinct(F.transform(
+            F.filter("events", lambda e: e["halo"] & (e["kind"] == 1)), lambda e: e["ts"])))
+    runs = (chunks.withColumn("cand", F.explode(starts))
+            .withColumn("chunk_end", F.col("chunk") + bucket_size)
+            .withColumn("_run", F.expr(_CHUNK_FOLD.format(n=n, within=within)))
+            .select(key, "chunk", "cand", F.col("_run.exit").alias("exit"),
+                    F.col("_run.out").alias("out")))
+    path = (runs.groupBy(key)
+            .agg(F.collect_list(F.struct("chunk", "cand", "exit")).alias("runs"))
+            .select(key, F.explode(F.expr(_CHOOSE_PATH.format(chunk=bucket_size))).alias("_p"))
+            .select(key, F.col("_p.chunk").alias("_pc"), F.col("_p.cand").alias("_pcand")))
+    chosen = runs.join(path, (runs[key] == path[key]) & (runs["chunk"] == path["_pc"])
+                       & runs["cand"].eqNullSafe(path["_pcand"]), "left_semi")
+    bursts = chosen.select(key, F.explode("out").alias("_b"))
+    return bursts.select(key, F.col("_b.f").alias("first_ts"), F.col("_b.l").alias("last_ts"),
                          F.col("_b.c").alias("fail_count"))
 
 

@@ -89,3 +89,35 @@ def test_salted_fallback_equals_broadcast_for_dictionary_lookups(spark, odd_dir)
         big = run(messages, entries, broadcast_limit=0)
         assert small.exceptAll(big).count() == 0
         assert big.exceptAll(small).count() == 0
+
+
+def _bursts_by_hand(rows, n, within):
+    """Sequential reference: rows are (ts, kind) with kind 0 reset, 1 failure."""
+    out, start, count, last = [], None, 0, None
+    for t, kind in sorted(rows):
+        inside = start is not None and t <= start + within
+        if kind == 1 and inside:
+            count, last = count + 1, t
+        elif kind == 1:
+            if start is not None and count >= n:
+                out.append((start, last, count))
+            start, count, last = t, 1, t
+        elif inside:
+            start, count, last = None, 0, None
+    if start is not None and count >= n:
+        out.append((start, last, count))
+    return sorted(out)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 40), st.sampled_from([0, 1, 1, 1])),
+                     min_size=1, max_size=50),
+       chunk=st.integers(2, 9))
+def test_failure_bursts_match_sequential_fold(spark, rows, chunk):
+    from eventlens.operators.patterns import failure_bursts
+
+    df = spark.createDataFrame([(1, t, k) for t, k in rows], "u long, t long, k int")
+    got = failure_bursts(df, "u", "t", F.col("k") == 1, F.col("k") == 0, n=2, within=2,
+                         bucket_size=chunk)
+    assert sorted((r.first_ts, r.last_ts, r.fail_count) for r in got.collect()) == \
+        _bursts_by_hand(rows, 2, 2)
