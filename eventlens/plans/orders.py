@@ -310,3 +310,26 @@ UNION ALL
 SELECT 'receipt', NULL, NULL, nullif(tx_id, ''), pay_channel, make_timestamp(ts_s * 1000000)
 FROM receipt_log
 """
+
+
+def receipt_channel_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched receipts per provider channel as stored, next to its
+    normalised form (trimmed, lower case), so spellings such as ``Wallet``
+    and ``wallet`` that split one channel in reports become visible.
+
+    One row per stored channel text (null is its own row): pay_channel,
+    normalised_channel, matched (pairs), and is_normal (stored text equals
+    the normalised form).
+    """
+    pairs = tx_receipt_match(spark, folder)
+    normal = F.lower(F.trim(F.col("pay_channel")))
+    return (pairs.groupBy("pay_channel").agg(F.count(F.lit(1)).alias("matched"))
+            .select("pay_channel", normal.alias("normalised_channel"), "matched",
+                    (F.col("pay_channel") == normal).alias("is_normal")))
+
+
+RECEIPT_CHANNEL_SPELLINGS_SQL = f"""
+SELECT pay_channel, lower(trim(pay_channel)) AS normalised_channel, count(*) AS matched,
+       pay_channel = lower(trim(pay_channel)) AS is_normal
+FROM ({_PAIRS}) GROUP BY pay_channel
+"""

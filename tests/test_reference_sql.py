@@ -26,7 +26,7 @@ CASES = [
     (orders, "order_pay_timeout"), (orders, "order_status"), (orders, "order_funnel_daily"),
     (orders, "tx_receipt_match"), (orders, "payment_reconciliation"),
     (orders, "reconciliation_daily_summary"), (orders, "payment_channel_daily"),
-    (orders, "order_log_ingest"),
+    (orders, "order_log_ingest"), (orders, "receipt_channel_spellings"),
     (enrichment, "dictionary_snapshot_parse"), (enrichment, "dictionary_change_detection"),
     (enrichment, "dictionary_changes"), (enrichment, "country_code_lookup"),
     (enrichment, "country_code_temporal_lookup"), (enrichment, "country_code_expiring_lookup"),
