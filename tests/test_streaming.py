@@ -116,8 +116,10 @@ def test_revised_top_n_stream_ends_at_batch_rankings(spark, small_dir):
     table = table.filter(pc.equal(table["topic"], "activities")).sort_by("msg_ts")
     third = table.num_rows // 3
     for i in range(3):
-        pq.write_table(table.slice(i * third, third if i < 2 else None),
-                       os.path.join(feed, f"part-{i}.parquet"))
+        path = os.path.join(feed, f"part-{i}.parquet")
+        pq.write_table(table.slice(i * third, third if i < 2 else None), path)
+        # Files land one after another; the file source orders them by time.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     out = jobs.run_revised_top_n(spark, [feed], f"{run}/job", max_files_per_trigger=1)
     assert_same(out, topics.HOT_ACTIVITY_TOP_N_LATE_SQL, small_dir)
     revisions = spark.read.parquet(f"{run}/job/rankings")
@@ -137,7 +139,10 @@ def test_dictionary_watch_remembers_digest_across_restarts(spark, small_dir):
         import pyarrow.compute as pc
 
         part = table.filter(pc.equal(table["snapshot_ts"], stamp))
-        pq.write_table(part, os.path.join(feed, f"v{i:03d}.parquet"))
+        path = os.path.join(feed, f"v{i:03d}.parquet")
+        pq.write_table(part, path)
+        # Versions land one after another; the file source orders them by time.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
         if i in (len(stamps) // 2, len(stamps) - 1):
             changed = jobs.run_dictionary_watch(spark, [feed], f"{run}/job", 1)
     assert_same(changed, enrichment.DICTIONARY_CHANGE_DETECTION_SQL, small_dir)
