@@ -636,6 +636,8 @@ def revised_top_n_writer(spark: SparkSession, run: str, n: int = 3, size_s: int
     added to the stored counts, and every window the batch changed is ranked
     again and written to ``rankings/`` as a revision.  All outputs are
     written per batch id, so a replayed batch replaces its own files.
+    Micro-batches are taken to arrive in message order, as they do when the
+    source delivers messages (or files) in the order they were produced.
     """
     from eventlens.functions.time import floor_to
     from eventlens.operators.lateness import with_watermark_trace
