@@ -18,6 +18,9 @@ LEADING = 3
 #: Part of a template's tokens that a line must have.
 AGREEMENT = 0.75
 FIELD = "<*>"
+#: Leaves are first told apart by so many parts of their hash; the table of
+#: wanted parts never has more rows, so every task can have a copy.
+LEAF_PARTS = 1 << 20
 
 
 def tree_lines(docs: DataFrame) -> DataFrame:
@@ -56,8 +59,11 @@ def first_documents(lines: DataFrame, docs: DataFrame) -> DataFrame:
     varied = stored(repeats.groupBy("leaf").agg(
         F.count("*").alias("lines"), F.min("first").alias("low"), F.max("first").alias("high"))
         .where("lines > 1 and low <> high").select("leaf"), "line-leaves")
+    part = F.pmod("leaf", F.lit(LEAF_PARTS)).alias("part")
+    parts = F.broadcast(varied.select(part).distinct())
     masked = F.transform(F.split("line", " "), lambda t: F.when(t.rlike(r"\d"), FIELD).otherwise(t))
-    texts = stored(tree_lines(docs).join(varied, "leaf").select("leaf", "line_hash", masked.alias("tokens"))
+    wanted = tree_lines(docs).withColumn("part", part).join(parts, "part", "left_semi")
+    texts = stored(wanted.join(varied, "leaf").select("leaf", "line_hash", masked.alias("tokens"))
                    .dropDuplicates(["leaf", "line_hash"]), "line-texts")
     alike = texts.join(leaf_templates(texts), "leaf").where(
         agreement(F.col("tokens"), F.col("template")) >= AGREEMENT).select("leaf", "line_hash")
