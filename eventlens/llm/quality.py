@@ -22,6 +22,7 @@ from eventlens.llm.common import read, stored
 #: Labelled documents to learn from at most, picked by a hash of their id.
 TRAINING_ROWS = 20_000
 WORD_FEATURES = 1 << 16
+ITERATIONS = 25
 #: A document stays when it is fit with at least this probability.
 FIT = 0.5
 
@@ -37,12 +38,11 @@ class Prior:
 def with_features(docs: DataFrame) -> DataFrame:
     """Add the columns that the classifier reads, from ``text`` (null counts as empty)."""
     text = F.coalesce("text", F.lit(""))
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
     words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 0)
     size = F.greatest(F.length(text), F.lit(1))
     counted = docs.withColumn("words", words)
     return counted.withColumns({
-        "letter_share": letters / size,
+        "letter_share": F.length(F.array_join("words", "")) / size,
         "capital_share": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) / size,
         "distinct_share": F.size(F.array_distinct("words")) / F.greatest(F.size("words"), F.lit(1)),
     })
@@ -54,7 +54,7 @@ def train(labelled: DataFrame) -> PipelineModel:
         HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="word_vector"),
         VectorAssembler(inputCols=["word_vector", "letter_share", "capital_share", "distinct_share"],
                         outputCol="features"),
-        LogisticRegression(labelCol="label", maxIter=60, regParam=1e-3),
+        LogisticRegression(labelCol="label", maxIter=ITERATIONS, regParam=1e-3),
     ]
     return Pipeline(stages=stages).fit(with_features(labelled))
 
@@ -64,7 +64,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     label = ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double")
     picked = labels.select("doc_id", label.alias("label")).dropna().dropDuplicates(["doc_id"]).orderBy(
         F.xxhash64("doc_id")).limit(rows)
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label").coalesce(4)
 
 
 def log_odds(p: Column) -> Column:
