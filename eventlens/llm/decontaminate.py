@@ -75,11 +75,12 @@ def bit_filter(numbers: DataFrame) -> np.ndarray:
     return flags.ravel()
 
 
-def window_search(levels: list[int], wanted_keys: np.ndarray, wanted_shingles: np.ndarray) -> Callable:
+def window_search(levels: list[int], fewest: int, wanted_keys: np.ndarray, wanted_shingles: np.ndarray) -> Callable:
     """A function for mapInArrow: documents with windows that may hold an item.
 
     The filters come as packed bits.  Returns the search keys found and the
-    document's shingles that may belong to an item.
+    document's shingles that may belong to an item, if they would do for an item
+    of ``fewest`` shingles.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mask = np.uint64(FILTER_BITS - 1)
@@ -109,14 +110,15 @@ def window_search(levels: list[int], wanted_keys: np.ndarray, wanted_shingles: n
                     level += 1
                     even = np.flatnonzero(place % 2 == 0)
                     values, owner, place = np.minimum.reduceat(values, even, 1), owner[even], place[even] // 2
-                if found:
-                    at = sorted(found)
-                    own = [np.unique(hashes[bounds[i]:bounds[i + 1]]) for i in at]
+                own = {i: np.unique(hashes[bounds[i]:bounds[i + 1]]) for i in sorted(found)}
+                own = {i: h[shingles[h & mask]] for i, h in own.items()}
+                at = [i for i, h in own.items() if 100 * len(h) >= CONTAINED * fewest]
+                if at:
                     yield pa.RecordBatch.from_arrays([
                         batch.column("doc_id").take(pa.array([row + i for i in at])),
                         batch.column("text_hash").take(pa.array([row + i for i in at])),
                         pa.array([np.unique(found[i]).view(np.int64) for i in at], pa.list_(pa.int64())),
-                        pa.array([h[shingles[h & mask]].view(np.int64) for h in own], pa.list_(pa.int64()))],
+                        pa.array([own[i].view(np.int64) for i in at], pa.list_(pa.int64()))],
                         names=["doc_id", "text_hash", "keys", "shingles"])
     return search
 
@@ -130,10 +132,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item of less than five words is only found as a whole document.
     """
     items = stored(benchmark.select("item_id", "text").mapInArrow(describe_items, ITEMS), "benchmark-items")
-    levels = [r["level"] for r in items.select("level").distinct().collect()]
+    levels = items.groupBy("level").agg(F.min("n").alias("fewest")).collect()
+    fewest = min((r["fewest"] for r in levels), default=0)
     filters = [np.packbits(bit_filter(items.select(F.explode(c).alias("number")))) for c in ("keys", "shingles")]
     hits = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-                  .mapInArrow(window_search(levels, *filters), HITS), "benchmark-hits")
+                  .mapInArrow(window_search([r["level"] for r in levels], fewest, *filters), HITS), "benchmark-hits")
     named = items.select("item_id", F.xxhash64("shingles").alias("item"), F.explode("keys").alias("key"))
     candidates = hits.select("doc_id", "text_hash", F.explode("keys").alias("key")).join(named, "key").select(
         F.struct("doc_id", "text_hash").alias("doc"), F.struct("item_id", "item").alias("item")).distinct()
