@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,10 @@ from eventlens.llm.common import read, stored
 
 #: Labelled documents to learn from at most, picked by a hash of their id.
 TRAINING_ROWS = 20_000
-WORD_FEATURES = 1 << 16
-ITERATIONS = 25
+#: The most frequent words of the training texts, if in this part of them.
+WORD_FEATURES, WORD_SHARE = 1 << 15, 0.003
+#: The penalty leaves weights only to words that tell good from bad texts.
+PENALTY, ITERATIONS = 1e-3, 40
 #: A document stays when it is fit with at least this probability.
 FIT = 0.5
 
@@ -49,12 +51,13 @@ def with_features(docs: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> PipelineModel:
-    """A linear classifier of (text, label) by word presence and the text's shape."""
+    """A sparse linear classifier of (text, label) by word presence and the text's shape."""
     stages = [
-        HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="word_vector"),
+        CountVectorizer(vocabSize=WORD_FEATURES, minDF=WORD_SHARE, binary=True,
+                        inputCol="words", outputCol="word_vector"),
         VectorAssembler(inputCols=["word_vector", "letter_share", "capital_share", "distinct_share"],
                         outputCol="features"),
-        LogisticRegression(labelCol="label", maxIter=ITERATIONS, regParam=1e-3),
+        LogisticRegression(labelCol="label", maxIter=ITERATIONS, regParam=PENALTY, elasticNetParam=1.0),
     ]
     return Pipeline(stages=stages).fit(with_features(labelled))
 
