@@ -28,6 +28,10 @@ SIMILAR = 75
 #: 120 permutations give 240 values: 48 bands of 5.  Texts just similar enough
 #: share no band with a probability of (1 - 0.75**5)**48, about 2 in a million.
 PERMUTATIONS, BAND = 120, 5
+#: Bands that two sets must share to be compared beyond their hubs.  Texts just
+#: similar enough share 11 on average, and fewer than 4 with a probability of
+#: 0.0015; unrelated members of a large group mostly share fewer.
+SHARED_BANDS = 4
 #: Shingle hashes are kept with 40 bits; two different shingles of a pair of
 #: texts with a thousand words each agree with a probability of 1 in a million.
 BYTES = 5
@@ -128,33 +132,38 @@ def buckets(sets: DataFrame) -> DataFrame:
     return stored(shared.join(hubs, "bucket").select("bucket", "set_id", "hub"), "near-buckets")
 
 
-def beyond_hubs(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a bucket that could be linked though its hub does not link ``a``.
+def beyond_hubs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a bucket that could link two groups found so far.
 
-    A shingle that no other set of these buckets holds is in no intersection.
-    What is left bounds the similarity, first with the smallest set of the
-    bucket, then for each pair; only pairs within the bound are returned.
+    A set is outside when its group is not that of its bucket's hub.  A shingle
+    that no other set of these buckets holds is in no intersection.  What is
+    left bounds the similarity, first with the smallest set of the bucket, then
+    for each pair; only pairs of different groups within the bound are returned,
+    each from one of the buckets that it shares.
     """
-    tied = links.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), F.lit(True).alias("tied"))
-    marked = members.where("set_id <> hub").join(tied, ["hub", "set_id"], "left").select(
-        "bucket", "set_id", F.col("tied").isNull().alias("outside"))
+    of_hub = groups.select(F.col("set_id").alias("hub"), F.col("component").alias("hub_component"))
+    marked = stored(members.where("set_id <> hub").join(groups, "set_id").join(of_hub, "hub").select(
+        "bucket", "set_id", "component", (F.col("component") != F.col("hub_component")).alias("outside")),
+        "near-members")
     split = marked.groupBy("bucket").agg(F.max("outside").alias("open"), F.count("*").alias("others")).where(
         "open and others > 1").select("bucket")
     marked = stored(marked.join(split, "bucket"), "near-outsiders")
     here = sets.join(marked.select("set_id").distinct(), "set_id")
     lone = here.select("set_id", F.explode(shingle_list("shingles")).alias("shingle")).groupBy("shingle").agg(
         F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
-    common = here.select("set_id", "n").join(
+    common = here.select("set_id", "n", "bands").join(
         lone.groupBy("set_id").agg(F.count("*").alias("lone")), "set_id", "left").select(
-        "set_id", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("common"))
+        "set_id", "n", "bands", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("common"))
     sized = stored(marked.join(common, "set_id"), "near-outsiders")
     least = sized.groupBy("bucket").agg(F.min("n").alias("least"))
     outside = sized.where("outside").join(least, "bucket").where(
         similar(F.col("common"), F.col("n"), F.greatest("least", "common")))
     a, b = outside.alias("a"), sized.alias("b")
     bound = F.least("a.common", "b.common")
-    return a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.set_id") != F.col("b.set_id"))
-                  & similar(bound, F.col("a.n"), F.col("b.n"))).select(
+    both = F.array_intersect("a.bands", "b.bands")
+    return a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
+                  & similar(bound, F.col("a.n"), F.col("b.n"))
+                  & (F.size(both) >= SHARED_BANDS) & (F.array_min(both) == F.col("a.bucket"))).select(
         F.greatest("a.set_id", "b.set_id").alias("a"), F.least("a.set_id", "b.set_id").alias("b")).distinct()
 
 
@@ -171,10 +180,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
     full = signed.where("n_shingles > 0")
     members = buckets(full.select("set_id", "bands").dropDuplicates(["set_id"]))
     sets = stored(full.join(members.select("set_id").distinct(), "set_id", "left_semi").select(
-        "set_id", F.col("n_shingles").alias("n"), "shingles").dropDuplicates(["set_id"]), "near-sets")
+        "set_id", F.col("n_shingles").alias("n"), "shingles", "bands").dropDuplicates(["set_id"]), "near-sets")
     links = stored(compare(members.where("set_id <> hub").select(
         F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), sets), "near-links")
-    more = compare(beyond_hubs(members, links, sets), sets)
+    near_hubs = connected_components(links).select(F.col("node").alias("set_id"), "component")
+    near_hubs = stored(sets.select("set_id").join(near_hubs, "set_id", "left").select(
+        "set_id", F.coalesce("component", "set_id").alias("component")), "near-groups")
+    more = compare(beyond_hubs(members, near_hubs, sets), sets)
     groups = connected_components(links.unionByName(more)).select(F.col("node").alias("set_id"), "component")
     rows = signed.select("doc_id", "text_hash", "n_shingles", "set_id")
     grouped = stored(rows.where("n_shingles > 0").join(groups, "set_id", "left").select(
