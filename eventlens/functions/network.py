@@ -20,7 +20,7 @@ def ip_number(ip: Column | str) -> Column:
     parts = split_fields(cleaned, ".")
     nums = F.transform(
         parts,
-        lambda p: F.when(p.rlike(r"^[+-]?[0-9]{1,18}$"), p.cast("long")))
+        lambda p: F.when(p.rlike(r"^[+-]?[0-9]+\z"), p.try_cast("long")))
     combined = (F.shiftleft(F.get(nums, 0), 24)
                 .bitwiseOR(F.shiftleft(F.get(nums, 1), 16))
                 .bitwiseOR(F.shiftleft(F.get(nums, 2), 8))

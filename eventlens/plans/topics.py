@@ -419,16 +419,22 @@ def hourly_text_rows(df: DataFrame, pattern: str, zone: str = SHANGHAI) -> DataF
         local_format("msg_ts", zone, pattern).alias("bucket"), F.col("value").alias("line"))
 
 
-def write_text_buckets(rows: DataFrame, path: str, max_records_per_file: int = 100_000) -> None:
-    """Write lines as UTF-8 text, one folder per bucket; rerunning replaces
-    the output instead of appending duplicate lines."""
-    (clustered(rows, ["bucket", "line"]).write.mode("overwrite")
+def write_text_buckets(rows: DataFrame, path: str, run: str = "all",
+                       max_records_per_file: int = 100_000) -> None:
+    """Write lines as UTF-8 text, one folder per bucket with one per run in it.
+
+    Writing the same run again replaces its lines; those of other runs and
+    other buckets stay.
+    """
+    (clustered(rows, ["bucket", "line"]).withColumn("run", F.lit(run)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy("bucket").text(path))
+     .partitionBy("bucket", "run").text(path))
 
 
 def read_text_buckets(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema("value string, bucket string").text(path)
+    """The lines of all runs."""
+    return (spark.read.schema("value string, bucket string, run string").text(path)
             .select("bucket", F.col("value").alias("line")))
 
 

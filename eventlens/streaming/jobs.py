@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,13 +60,14 @@ def read_stream(spark: SparkSession, paths: Sequence[str], table: str,
 
 
 def as_glob(path: str) -> str:
-    """A path pattern matching a table stored as one file or as a folder.
+    """A path pattern matching exactly one table, stored as a file or a folder.
 
-    File streams watch a folder (or glob) for new files; a trailing ``*``
-    lets the same job follow a single-file table, a folder of part files,
-    or a folder that keeps receiving new files.
+    File streams follow a pattern, not a single file.  Putting the last
+    character in brackets makes a pattern of any path, which matches that
+    name only and so leaves its neighbours alone.
     """
-    return path if any(c in path for c in "*?[{") else path.rstrip("/") + "*"
+    path = path.rstrip("/")
+    return path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]"
 
 
 def without_markers(df: DataFrame, event_time: str) -> DataFrame:
@@ -99,6 +101,15 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path)
 
 
+def no_state_yet(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written so far.
+
+    Any other error must fail the batch: taking it for a first run would
+    start the state again.
+    """
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For update-mode outputs: the row of each key from its latest batch."""
     cols = [c for c in batches.columns if c != BATCH_ID]
@@ -384,7 +395,9 @@ def dictionary_version_writer(spark: SparkSession, state: str):
                 F.col(BATCH_ID) < batch_id)
             last = seen.orderBy(F.desc("snapshot_ts")).select("digest", "content_ts").limit(1)
             prior = last.collect()
-        except Exception:
+        except AnalysisException as error:
+            if not no_state_yet(error):
+                raise
             prior = []
         prev_digest = prior[0]["digest"] if prior else None
         prev_content = prior[0]["content_ts"] if prior else None
@@ -527,7 +540,9 @@ def line_count_writer(spark: SparkSession, state: str, out: str, zone: str = "As
         try:
             before = latest_rows(read_batches(spark, state, LINE_COUNT_STATE)
                                  .where(F.col(BATCH_ID) < batch_id), ["line"])
-        except Exception:
+        except AnalysisException as error:
+            if not no_state_yet(error):
+                raise
             before = spark.createDataFrame([], LINE_COUNT_STATE)
         rows = (numbered.join(before, "line", "left")
                 .withColumn("running_count", F.coalesce("line_count", F.lit(0)) + F.col("_n"))
@@ -651,7 +666,9 @@ def revised_top_n_writer(spark: SparkSession, run: str, n: int = 3, size_s: int
             try:
                 return read_batches(spark, f"{run}/{name}", schema).where(
                     F.col(BATCH_ID) < batch_id)
-            except Exception:
+            except AnalysisException as error:
+                if not no_state_yet(error):
+                    raise
                 return spark.createDataFrame(
                     [], T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType())]))
 
