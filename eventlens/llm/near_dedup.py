@@ -11,6 +11,8 @@ All links are confirmed on full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -28,10 +30,8 @@ SIMILAR = 75
 #: 120 permutations give 240 values: 48 bands of 5.  Texts just similar enough
 #: share no band with a probability of (1 - 0.75**5)**48, about 2 in a million.
 PERMUTATIONS, BAND = 120, 5
-#: Bands that two sets must share to be compared beyond their hubs.  Texts just
-#: similar enough share 11 on average, and fewer than 4 with a probability of
-#: 0.0015; unrelated members of a large group mostly share fewer.
-SHARED_BANDS = 4
+#: 64-bit words of a set's parity bits, which bound how much two sets share.
+PARITY_WORDS = 32
 #: Shingle hashes are kept with 40 bits; two different shingles of a pair of
 #: texts with a thousand words each agree with a probability of 1 in a million.
 BYTES = 5
@@ -105,6 +105,24 @@ def shingle_list(sets: pd.Series) -> pd.Series:
     return sets.map(lambda s: unpacked(s).view(np.int64))
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def parity(sets: pd.Series) -> pd.Series:
+    """For each of 64 * ``PARITY_WORDS`` cells, whether an odd number of the set's shingles falls into it."""
+    bits = 64 * PARITY_WORDS
+    odd = lambda s: np.bincount((unpacked(s) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return sets.map(lambda s: np.packbits(odd(s).astype(bool)).view(np.int64))
+
+
+def most_shared(a: str, b: str) -> Column:
+    """The most shingles that two sets can share, by their parity bits.
+
+    Where the bits differ, at least one shingle is in one of the sets only.
+    """
+    apart = reduce(add, (F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i]))
+                         for i in range(PARITY_WORDS)))
+    return F.floor((F.col(f"{a}.n") + F.col(f"{b}.n") - apart) / 2)
+
+
 def similar(shared: Column, a: Column, b: Column) -> Column:
     """Whether sets of sizes ``a`` and ``b`` that share so many shingles are linked."""
     return 100 * shared >= SIMILAR * (a + b - shared)
@@ -138,8 +156,8 @@ def beyond_hubs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataF
     A set is outside when its group is not that of its bucket's hub.  A shingle
     that no other set of these buckets holds is in no intersection.  What is
     left bounds the similarity, first with the smallest set of the bucket, then
-    for each pair; only pairs of different groups within the bound are returned,
-    each from one of the buckets that it shares.
+    for each pair, where parity bits tighten the bound.  Only pairs of different
+    groups within the bounds are returned; no pair that is similar is left out.
     """
     of_hub = groups.select(F.col("set_id").alias("hub"), F.col("component").alias("hub_component"))
     marked = stored(members.where("set_id <> hub").join(groups, "set_id").join(of_hub, "hub").select(
@@ -151,19 +169,18 @@ def beyond_hubs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataF
     here = sets.join(marked.select("set_id").distinct(), "set_id")
     lone = here.select("set_id", F.explode(shingle_list("shingles")).alias("shingle")).groupBy("shingle").agg(
         F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
-    common = here.select("set_id", "n", "bands").join(
+    common = here.select("set_id", "n", parity("shingles").alias("parity")).join(
         lone.groupBy("set_id").agg(F.count("*").alias("lone")), "set_id", "left").select(
-        "set_id", "n", "bands", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("common"))
+        "set_id", "n", "parity", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("common"))
     sized = stored(marked.join(common, "set_id"), "near-outsiders")
     least = sized.groupBy("bucket").agg(F.min("n").alias("least"))
     outside = sized.where("outside").join(least, "bucket").where(
         similar(F.col("common"), F.col("n"), F.greatest("least", "common")))
     a, b = outside.alias("a"), sized.alias("b")
     bound = F.least("a.common", "b.common")
-    both = F.array_intersect("a.bands", "b.bands")
     return a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
                   & similar(bound, F.col("a.n"), F.col("b.n"))
-                  & (F.size(both) >= SHARED_BANDS) & (F.array_min(both) == F.col("a.bucket"))).select(
+                  & similar(most_shared("a", "b"), F.col("a.n"), F.col("b.n"))).select(
         F.greatest("a.set_id", "b.set_id").alias("a"), F.least("a.set_id", "b.set_id").alias("b")).distinct()
 
 
@@ -180,7 +197,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     full = signed.where("n_shingles > 0")
     members = buckets(full.select("set_id", "bands").dropDuplicates(["set_id"]))
     sets = stored(full.join(members.select("set_id").distinct(), "set_id", "left_semi").select(
-        "set_id", F.col("n_shingles").alias("n"), "shingles", "bands").dropDuplicates(["set_id"]), "near-sets")
+        "set_id", F.col("n_shingles").alias("n"), "shingles").dropDuplicates(["set_id"]), "near-sets")
     links = stored(compare(members.where("set_id <> hub").select(
         F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), sets), "near-links")
     near_hubs = connected_components(links).select(F.col("node").alias("set_id"), "component")

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,22 @@ def test_ambiguous_chunk_identifiers_are_made_again(spark, texts):
     assert sorted(map(str, exact_dedup.exact_copies(frame(spark, texts), weak).collect())) == sorted(map(str, strong))
 
 
+def test_parity_bits_never_hide_a_shared_shingle(spark):
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in (1, 40, 700, 9_000):  # more shingles than cells, too
+        base = rng.choice(1 << 40, 2 * size, replace=False).astype(np.uint64)
+        sets += [base[:size], base[size // 3:size + size // 3], base[size:]]
+    frame = spark.createDataFrame([(i, len(s), near_dedup.packed(s)) for i, s in enumerate(sets)],
+                                  "i int, n int, shingles binary").withColumn("parity", near_dedup.parity("shingles"))
+    pairs = frame.alias("a").join(frame.alias("b"), F.col("a.i") <= F.col("b.i")).select(
+        F.col("a.i"), F.col("b.i"), near_dedup.most_shared("a", "b")).collect()
+    shared = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b, _ in pairs}
+    assert all(bound >= shared[a, b] for a, b, bound in pairs)
+    assert all(bound == len(sets[a]) for a, b, bound in pairs if a == b)
+    assert next(bound for a, b, bound in pairs if (a, b) == (3, 5)) < 5  # two sets of 40 with nothing in common
+
+
 def test_near_copies(spark, texts):
     sets = [shingles(t) for _, t in texts]
     group = list(range(len(texts)))
