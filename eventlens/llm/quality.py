@@ -8,6 +8,7 @@ fewer documents it has (empirical Bayes).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -86,9 +87,13 @@ def site_prior(sites: DataFrame) -> Prior:
     return Prior(share, max(share * (1 - share) / between - 1, 1.0))
 
 
-def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
+          columns: Sequence[str] = ("*",)) -> DataFrame:
     """Rows of ``docs`` as struct ``row``, with evidence, site_share, fitness and kept.
 
+    ``columns`` are those that ``row`` holds.  The rows are stored once they are
+    scored, as sites and then the rows themselves need the scores.
+
     ``evidence`` is the classifier's probability for the text alone,
     ``site_share`` the posterior share of fit documents at the row's host and
     path without the row itself.  Null hosts and paths are sites like any
@@ -96,15 +101,15 @@ def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str =
     kinds there is nothing to learn, and every other text is kept.
     """
     sample = stored(training_rows(docs, labels), "quality-training")
-    packed = docs.select(F.struct("*").alias("row"))
-    texts = packed.select("row", F.col("row.text").alias("text"), F.struct(f"row.{host}").alias("host"),
-                          F.struct(f"row.{host}", f"row.{path}").alias("site"))
+    texts = docs.select(F.struct(*columns).alias("row"), "text", F.struct(host).alias("host"),
+                        F.struct(host, path).alias("site"))
     if sample.select("label").distinct().count() == 2:
         scored = train(sample).transform(with_features(texts)).withColumn(
             "evidence", vector_to_array("probability")[1])
     else:
         scored = with_features(texts).withColumn("evidence", F.lit(1.0))
-    scored = scored.select("row", "host", "site", "evidence", (F.size("words") > 0).alias("worded"))
+    scored = stored(scored.select("row", "host", "site", "evidence", (F.size("words") > 0).alias("worded")),
+                    "quality-scores")
     sites = stored(scored.groupBy("host", "site").agg(F.count("*").alias("n"), F.sum("evidence").alias("fit")),
                    "quality-sites")
     hosts = stored(sites.groupBy("host").agg(F.sum("n").alias("n"), F.sum("fit").alias("fit")), "quality-hosts")
@@ -125,6 +130,7 @@ def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str =
 def fit_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The documents that stay, with the evidence for them."""
     docs = read(spark, tables, "documents", "doc_id", "text", "source", "lang")
-    judged = judge(docs, read(spark, tables, "labels", "doc_id", "quality", "toxic"))
+    judged = judge(docs, read(spark, tables, "labels", "doc_id", "quality", "toxic"),
+                   columns=["doc_id", "source", "lang"])
     return judged.where("kept").select("row.doc_id", "row.source", "row.lang", "evidence", "site_share",
                                        "fitness", "kept")
