@@ -18,12 +18,11 @@ across buckets.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_scan_bucket"
+GROUP = "_scan_group"
 
 _LOCAL = {
     "sum": lambda c: F.sum(c),
@@ -61,34 +60,30 @@ def bucketed_prefix(df: DataFrame, keys: Sequence[str], bucket: Column,
     counts rows).  ``bucket`` must not decrease along ``order`` within a key.
     With ``inclusive=False`` the current row is left out (earlier rows only).
     """
-    keys = list(keys)
-    data = df.withColumn(BUCKET, bucket)
+    # One struct of keys and bucket, itself never null, serves window, totals and
+    # join alike: null keys match, and the rows are shuffled only once.
+    group = F.struct(F.struct(F.lit(0).alias("all"), *keys).alias("key"), bucket.alias("bucket"))
+    data = df.withColumn(GROUP, group)
     frame_end = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    local_w = (Window.partitionBy(GROUP).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, frame_end))
     local_cols = {f"_local_{name}": _LOCAL[fn](value).over(local_w)
                   for name, (fn, value) in specs.items()}
     data = data.withColumns(local_cols)
 
-    totals = df.withColumn(BUCKET, bucket).groupBy(*keys, BUCKET).agg(
+    totals = df.withColumn(GROUP, group).groupBy(GROUP).agg(
         *[_LOCAL[fn](value).alias(f"_total_{name}") for name, (fn, value) in specs.items()])
-    carry_w = (Window.partitionBy(*keys).orderBy(BUCKET)
+    carry_w = (Window.partitionBy(f"{GROUP}.key").orderBy(f"{GROUP}.bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.select(
-        *[F.col(k).alias(f"_carry_key_{k}") for k in keys],
-        F.col(BUCKET).alias("_carry_bucket"),
+        GROUP,
         *[_CARRY[fn](F.col(f"_total_{name}")).over(carry_w).alias(f"_carry_{name}")
           for name, (fn, _) in specs.items()])
 
-    cond = [data[BUCKET] == carry["_carry_bucket"]] + \
-        [data[k].eqNullSafe(carry[f"_carry_key_{k}"]) for k in keys]
-    joined = data.join(carry, reduce(lambda a, b: a & b, cond), "left")
-    out = joined.withColumns({
+    out = data.join(carry, GROUP, "left").withColumns({
         name: _combine(fn, F.col(f"_carry_{name}"), F.col(f"_local_{name}"))
         for name, (fn, _) in specs.items()})
-    drop = [BUCKET, "_carry_bucket"] + [f"_carry_key_{k}" for k in keys] + \
-        [f"_local_{n}" for n in specs] + [f"_carry_{n}" for n in specs]
-    return out.drop(*drop)
+    return out.select(*df.columns, *[name for name in specs if name not in df.columns])
 
 
 def block_of(value: Column, size: int) -> Column:

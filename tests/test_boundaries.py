@@ -11,6 +11,7 @@ from eventlens.functions.text import split_fields
 from eventlens.operators import counting, lateness, patterns
 from eventlens.operators.joins import range_join
 from eventlens.operators.ranking import top_n
+from eventlens.operators.scan import bucketed_prefix
 from eventlens.operators.windows import sessions, tumbling
 from eventlens.plans.ads import daily_cap
 from eventlens.plans.enrichment import as_of_lookup
@@ -144,6 +145,14 @@ def test_interval_match_and_reconcile(spark):
     assert sorted(r.receipt_ts.timestamp() for r in routes["no_payment"].collect()) == [96, 106]
 
 
+def test_running_totals_of_null_keys(spark):
+    rows = [(None, i, i) for i in range(9)] + [("a", i, 1) for i in range(9)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = bucketed_prefix(df, ["k"], F.floor(F.col("t") / 2), [F.col("t")], {"total": ("sum", F.col("v"))})
+    assert {(r.k, r.t): r.total for r in got.collect()} == (
+        {(None, i): sum(range(i + 1)) for i in range(9)} | {("a", i): i + 1 for i in range(9)})
+
+
 def test_count_window(spark):
     df = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "a", 3), (4, "b", 4), (5, "c", 100)],
                                "seq long, label string, v long")
