@@ -48,9 +48,3 @@ def classify_lateness(traced: DataFrame, event_ms: Column, size_ms: int,
               .when(w < m + lateness_ms, "late_accepted")
               .otherwise("dropped"))
     return traced.withColumn("window_start_ms", start).withColumn("status", status)
-
-
-def split_late(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows kept by their window and the separate late (dropped) output."""
-    dropped = F.col("status") == "dropped"
-    return classified.where(~dropped), classified.where(dropped)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.time import floor_to
+from eventlens.operators.scan import bucketed_prefix
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -124,21 +125,29 @@ def sliding_sweep(df: DataFrame, ts_ms: Column, size_ms: int, slide_ms: int,
                       F.timestamp_millis(F.col("_win") + size_ms).alias("window_end"))
 
 
-def sessions(df: DataFrame, ts: Column, keys: Sequence[str], gap: Column | str,
-             aggs: Sequence[Column]) -> DataFrame:
+def sessions(df: DataFrame, ts_ms: str, keys: Sequence[str], gap_ms: Column | int,
+             aggs: Sequence[Column], bucket_ms: int = 3_600_000) -> DataFrame:
     """Event-time sessions per key with a fixed or per-row gap.
 
     A row covers ``[ts, ts + gap]``; rows whose covers overlap or touch form
-    one session.  Spark merges sessions inside each input partition before
-    the shuffle, so only partial sessions cross the network.
+    one session.  A row that starts after all earlier covers have ended opens
+    a session, and its time is carried forward to the session's other rows.
+    Both are bucketed running maxima, so a busy key is spread over its time
+    buckets.  Rows without a time belong to no session.
     """
-    gap_col = F.lit(gap) if isinstance(gap, str) else gap
-    return (df.withColumn("_ts", ts)
-            .groupBy(*keys, F.session_window("_ts", gap_col).alias("_session"))
-            .agg(*aggs)
-            .withColumn("session_start", F.col("_session.start"))
-            .withColumn("session_end", F.col("_session.end"))
-            .drop("_session"))
+    bucket = F.floor(F.col(ts_ms) / bucket_ms)
+    gap = F.lit(gap_ms) if isinstance(gap_ms, int) else gap_ms
+    rows = df.where(F.col(ts_ms).isNotNull()).withColumn("_cover_end", F.col(ts_ms) + gap)
+    covered = bucketed_prefix(rows, keys, bucket, [F.col(ts_ms)],
+                              {"_covered": ("max", F.col("_cover_end"))}, inclusive=False)
+    opened = covered.withColumn("_opens", F.when(
+        F.col("_covered").isNull() | (F.col(ts_ms) > F.col("_covered")), F.col(ts_ms)))
+    tagged = bucketed_prefix(opened, keys, bucket, [F.col(ts_ms), F.col("_opens").desc_nulls_last()],
+                             {"_start": ("max", F.col("_opens"))})
+    return (tagged.groupBy(*keys, "_start").agg(F.max("_cover_end").alias("_end"), *aggs)
+            .withColumn("session_start", F.timestamp_millis("_start"))
+            .withColumn("session_end", F.timestamp_millis("_end"))
+            .drop("_start", "_end"))
 
 
 def session_starts(df: DataFrame, key: str, ts: str, gap: int,
@@ -154,7 +163,6 @@ def session_starts(df: DataFrame, key: str, ts: str, gap: int,
     from pyspark.sql import Window
 
     from eventlens.operators.patterns import HALO, TBUCKET, with_halo
-    from eventlens.operators.scan import bucketed_prefix
 
     rows = with_halo(df, ts, bucket_size, gap)
     w = Window.partitionBy(key, TBUCKET).orderBy(ts)

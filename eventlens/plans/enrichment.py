@@ -15,7 +15,9 @@ from eventlens.functions.text import split_fields
 from eventlens.functions.time import floor_to
 from eventlens.operators.joins import BROADCAST_ROW_LIMIT, lookup
 from eventlens.session import use_utc
+from eventlens.sinks.files import delivered
 from eventlens.sources import dictionary as dct
+from eventlens.sources.logs import published
 from eventlens.sources.tables import read_table
 
 NO_MATCH = "no match"
@@ -38,7 +40,11 @@ def code_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dictionary_snapshot_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return dct.snapshot_entries(country_dict(spark, folder))
+    """Codes and countries of every dictionary version, written as a table;
+    unusable lines go to a reject table with their reason."""
+    lines = country_dict(spark, folder)
+    _, rejects = dct.parse_lines(lines)
+    return published(dct.snapshot_entries(lines), rejects, "dictionary_snapshot_parse")
 
 
 _FIELDS = "string_split(regexp_replace(line, ' +$', ''), ' ')"
@@ -195,8 +201,10 @@ def side_routes(enriched: DataFrame, marker: str = "AM") -> DataFrame:
 
 
 def country_code_side_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Code lookups on their routes; each route is written to its own output."""
     routed = side_routes(country_code_lookup(spark, folder))
-    return routed.select("route", "msg_partition", "msg_offset", "code", "country")
+    return delivered(routed.select("route", "msg_partition", "msg_offset", "code", "country"),
+                     F.col("route"), "country_code_side_route")
 
 
 COUNTRY_CODE_SIDE_ROUTE_SQL = f"""

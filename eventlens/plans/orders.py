@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import from_seconds, utc_date
 from eventlens.operators.joins import range_join
 from eventlens.session import use_utc
-from eventlens.sources.logs import split_rejects
+from eventlens.sinks.files import delivered
+from eventlens.sources.logs import published, split_rejects
 from eventlens.sources.tables import read_table
 
 TIMEOUT_S = 900
@@ -53,13 +54,10 @@ def pay_timeouts(orders: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
                     from_seconds(F.col("ts_s") + timeout_s).alias("deadline")))
 
 
-def split_timeouts(result: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Paid orders and the separate timeout output."""
-    return (result.where(F.col("result") == "paid"), result.where(F.col("result") == "timeout"))
-
-
 def order_pay_timeout(spark: SparkSession, folder: str) -> DataFrame:
-    return pay_timeouts(order_log(spark, folder))
+    """Pay timeouts of all orders; paid and timed-out orders are written to an
+    output each."""
+    return delivered(pay_timeouts(order_log(spark, folder)), F.col("result"), "order_pay_timeout")
 
 
 ORDER_PAY_TIMEOUT_SQL = """
@@ -212,16 +210,16 @@ def reconcile(pay: DataFrame, rec: DataFrame, before: int = RECEIPT_BEFORE_S,
             "no_payment": no_payment}
 
 
-def write_reconciliation(routes: dict[str, DataFrame], path: str,
-                         mode: str = "overwrite") -> None:
-    """Write matched, no_receipt and no_payment rows to their own folders."""
-    for name, df in routes.items():
-        df.write.mode(mode).parquet(f"{path.rstrip('/')}/{name}")
+def reconciled(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of all three reconciliation outcomes."""
+    routes = reconcile(payments(order_log(spark, folder)), receipts(receipt_log(spark, folder)))
+    return routes["matched"].unionByName(routes["no_receipt"]).unionByName(routes["no_payment"])
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    routes = reconcile(payments(order_log(spark, folder)), receipts(receipt_log(spark, folder)))
-    return routes["matched"].unionByName(routes["no_receipt"]).unionByName(routes["no_payment"])
+    """Payments against receipts; matched pairs, payments without receipt and
+    receipts without payment are written to an output each."""
+    return delivered(reconciled(spark, folder), F.col("status"), "payment_reconciliation")
 
 
 _PAY = "SELECT * FROM order_log WHERE event_type = 'pay' AND tx_id <> '' AND ts_s IS NOT NULL"
@@ -240,7 +238,7 @@ FROM receipt_log r WHERE NOT EXISTS (
 
 
 def reconciliation_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    rows = payment_reconciliation(spark, folder)
+    rows = reconciled(spark, folder)
 
     def n(s: str):
         return F.count(F.when(F.col("status") == s, 1)).alias(s)
@@ -298,8 +296,10 @@ def split_order_logs(orders: DataFrame, rec: DataFrame) -> tuple[DataFrame, Data
 
 
 def order_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    clean, _ = split_order_logs(order_log(spark, folder), receipt_log(spark, folder))
-    return clean
+    """Typed rows of both logs, written as a table; unusable rows go to a
+    reject table with their reason."""
+    clean, rejects = split_order_logs(order_log(spark, folder), receipt_log(spark, folder))
+    return published(clean, rejects, "order_log_ingest")
 
 
 ORDER_LOG_INGEST_SQL = """

@@ -18,6 +18,7 @@ from eventlens.operators.scan import block_of
 from eventlens.operators.windows import sessions, sliding, tumbling
 from eventlens.plans.topics import activities
 from eventlens.session import use_utc
+from eventlens.sinks.files import delivered
 from eventlens.sources.tables import read_table
 
 SEQ_BLOCK = 1 << 16
@@ -73,9 +74,8 @@ FROM w GROUP BY 1, 2, 3
 
 def tick_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per key; a tick's gap is 2.5 s for multiples of 5, else 2 s."""
-    gap = F.when(F.col("tick_value") % 5 == 0, F.lit("2500 milliseconds")) \
-        .otherwise(F.lit("2 seconds"))
-    out = sessions(ticks(spark, folder), F.timestamp_millis("ts_ms"), ["tick_key"], gap,
+    gap_ms = F.when(F.col("tick_value") % 5 == 0, 2500).otherwise(2000)
+    out = sessions(ticks(spark, folder), "ts_ms", ["tick_key"], gap_ms,
                    [F.count(F.lit(1)).alias("tick_count"), F.sum("tick_value").alias("value_sum")])
     return out.select("tick_key", "session_start", "session_end", "tick_count", "value_sum")
 
@@ -193,11 +193,13 @@ def classified_ticks(df: DataFrame, size_ms: int = 2000, lateness_ms: int = 2000
 
 
 def tick_lateness_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each tick as on time, accepted late or dropped (2 s windows, 2 s lateness)."""
-    classified = classified_ticks(ticks(spark, folder))
-    return classified.select("seq", "ts_ms", "tick_key",
-                             F.timestamp_millis("window_start_ms").alias("window_start"),
-                             "watermark_ms", "status")
+    """Each tick as on time, accepted late or dropped (2 s windows, 2 s
+    lateness).  Dropped ticks are written to an output of their own."""
+    classified = classified_ticks(ticks(spark, folder)).select(
+        "seq", "ts_ms", "tick_key", F.timestamp_millis("window_start_ms").alias("window_start"),
+        "watermark_ms", "status")
+    output = F.when(F.col("status") == "dropped", "late").otherwise("kept")
+    return delivered(classified, output, "tick_lateness_classes")
 
 
 _CLASSES = """

@@ -21,7 +21,7 @@ from eventlens.operators.scan import bucketed_prefix
 from eventlens.operators.windows import sliding
 from eventlens.session import job_folder, use_utc
 from eventlens.sinks.files import clustered, write_partitioned_parquet
-from eventlens.sources.logs import split_rejects
+from eventlens.sources.logs import published, split_rejects
 from eventlens.sources.tables import read_table
 
 # Ticket types kept by the ticket report.
@@ -126,7 +126,7 @@ SELECT count(*) AS message_count,
 FROM ({_WORD_TEXT})
 """
 
-_TWELVE_HOUR = r"^([^\t]*)\t(\d{4}-\d{2}-\d{2}) (0[1-9]|1[0-2]):([0-5]\d):([0-5]\d)$"
+_TWELVE_HOUR = r"^([^\t]*)\t(\d{4}-\d{2}-\d{2}) (0[1-9]|1[0-2]):([0-5]\d):([0-5]\d)\z"
 
 
 def parse_word_log(words: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -151,8 +151,8 @@ def parse_word_log(words: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def word_log_parse(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = parse_word_log(topic(spark, folder, "words"))
-    return good
+    """Parsed word-log messages; unparseable ones go to a reject table."""
+    return published(*parse_word_log(topic(spark, folder, "words")), "word_log_parse")
 
 
 _LOCAL_TEXT = ("g.d || ' ' || lpad(CAST(CAST(g.h AS INTEGER) % 12 AS VARCHAR), 2, '0') || ':' "
@@ -226,8 +226,9 @@ def parse_tickets(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ticket_report(spark: SparkSession, folder: str,
                   types: tuple[str, ...] = REPORT_TICKET_TYPES) -> DataFrame:
-    parsed, _ = parse_tickets(topic(spark, folder, "tickets"))
-    return parsed.where(F.col("ticket_type").isin(*types))
+    """Ticket lines of the reported types; short lines go to a reject table."""
+    parsed, rejects = parse_tickets(topic(spark, folder, "tickets"))
+    return published(parsed.where(F.col("ticket_type").isin(*types)), rejects, "ticket_report")
 
 
 _TICKET_FIELDS = """
@@ -262,7 +263,7 @@ FROM ({_TICKET_FIELDS}) GROUP BY 1, 2
 
 # ---------------------------------------------------------------- activities
 
-_ACTIVITY = r"^([^|]+)\|(\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2})$"
+_ACTIVITY = r"^([^|]+)\|(\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2})\z"
 
 
 def parse_activities(activities: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -282,7 +283,8 @@ def activities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return activities(spark, folder)
+    """Parsed activity messages; malformed ones go to a reject table."""
+    return published(*parse_activities(topic(spark, folder, "activities")), "activity_parse")
 
 
 _ACTIVITY_ROWS = r"""

@@ -14,7 +14,7 @@ from eventlens.functions.time import from_seconds, utc_date_of_seconds
 from eventlens.operators import metrics
 from eventlens.operators.ranking import top_n
 from eventlens.session import use_utc
-from eventlens.sources.logs import split_rejects
+from eventlens.sources.logs import published, split_rejects
 from eventlens.sources.tables import read_table
 
 VALID_BEHAVIORS = ("pv", "cart", "fav", "buy")
@@ -42,9 +42,10 @@ def split_behavior_log(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def behavior_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed behaviour events with an event time; rejects are split off."""
-    events, _ = split_behavior_log(behavior_log(spark, folder))
-    return events
+    """Typed behaviour events with an event time, written as a table; invalid
+    rows go to a reject table with their reason."""
+    events, rejects = split_behavior_log(behavior_log(spark, folder))
+    return published(events, rejects, "behavior_log_ingest")
 
 
 BEHAVIOR_LOG_INGEST_SQL = """

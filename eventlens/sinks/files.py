@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+
+from eventlens.session import job_folder
 
 
 def clustered(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -34,3 +36,12 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[s
 def write_routes(routed: DataFrame, route_col: str, path: str, mode: str = "overwrite") -> None:
     """Send each route (main and side outputs) to its own folder."""
     routed.write.mode(mode).partitionBy(route_col).parquet(path)
+
+
+def delivered(df: DataFrame, output: Column, job: str) -> DataFrame:
+    """Write each row to the folder ``output=...`` of its output, all in one
+    pass, under the job's folder; returns the rows of all outputs as written."""
+    path = job_folder(df.sparkSession, job)
+    routed = df.withColumn("output", output)
+    write_routes(routed, "output", path)
+    return df.sparkSession.read.schema(routed.schema).parquet(path).select(*df.columns)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.session import job_folder
+
 CORRUPT = "_corrupt_record"
 
 
@@ -70,3 +72,11 @@ def publish_split(valid: DataFrame, rejects: DataFrame, path: str) -> None:
     reason, to ``path/rejects``."""
     write_table(valid, f"{path.rstrip('/')}/valid")
     write_table(rejects, f"{path.rstrip('/')}/rejects")
+
+
+def published(valid: DataFrame, rejects: DataFrame, job: str) -> DataFrame:
+    """Publish both outputs of a parser under the job's folder; returns the
+    valid rows as written (``rejects`` lies beside their folder)."""
+    path = job_folder(valid.sparkSession, job)
+    publish_split(valid, rejects, path)
+    return valid.sparkSession.read.schema(valid.schema).parquet(f"{path}/valid")

@@ -1,7 +1,9 @@
 """Boundary cases of the operators on small rows built here."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,13 +37,27 @@ def test_tumbling_with_offset(spark):
 
 def test_sessions_merge_rows_exactly_one_gap_apart(spark):
     df = spark.createDataFrame([("k", 0), ("k", 2000), ("k", 4001)], "k string, ts_ms long")
-    out = sessions(df, F.timestamp_millis("ts_ms"), ["k"], "2 seconds",
-                   [F.count(F.lit(1)).alias("n")])
+    out = sessions(df, "ts_ms", ["k"], 2000, [F.count(F.lit(1)).alias("n")])
     got = sorted((r.session_start.timestamp(), r.session_end.timestamp(), r.n)
                  for r in out.collect())
     assert got == [(0.0, 4.0, 2), (4.001, 6.001, 1)]
 
 
+@pytest.mark.parametrize("bucket_ms", [700, 5000, 3_600_000])
+def test_sessions_do_not_depend_on_time_buckets(spark, bucket_ms):
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "a", "b", None]), rnd.randrange(-20_000, 150_000), rnd.randrange(100, 2500))
+            for _ in range(300)]
+    df = spark.createDataFrame(rows + rows[:20] + [("a", None, 100)], "k string, ts_ms long, gap long")
+    count = F.count(F.lit(1)).alias("n")
+    gap = F.concat(F.col("gap"), F.lit(" milliseconds"))
+    expected = df.groupBy("k", F.session_window(F.timestamp_millis("ts_ms"), gap).alias("s")).agg(count)
+    got = sessions(df, "ts_ms", ["k"], F.col("gap"), [count], bucket_ms)
+    assert sorted(map(repr, got.select("k", "session_start", "session_end", "n").toLocalIterator())) == sorted(
+        map(repr, expected.select("k", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                                  "n").toLocalIterator()))
+
+
 def test_lateness_classes(spark):
     df = spark.createDataFrame([(1, 10_000), (2, 9_000), (3, 7_000)], "seq long, ts_ms long")
     traced = lateness.with_watermark_trace(df, F.col("ts_ms"), [F.col("seq")], F.lit(0))

@@ -91,10 +91,58 @@ def test_ingest_outputs_written_as_tables(spark, small_dir):
 
     routes = orders.reconcile(orders.payments(orders.order_log(spark, small_dir)),
                               orders.receipts(orders.receipt_log(spark, small_dir)))
-    out = os.path.join(tempfile.mkdtemp(prefix="recon-"), "routes")
-    orders.write_reconciliation(routes, out)
+    out = output_folder(orders.payment_reconciliation(spark, small_dir))
     for name, df in routes.items():
-        assert spark.read.parquet(f"{out}/{name}").count() == df.count()
+        assert spark.read.parquet(f"{out}/output={name}").count() == df.count()
+
+
+def output_folder(written):
+    """The folder above the outputs that a job wrote."""
+    return os.path.dirname(os.path.dirname(written.inputFiles()[0].removeprefix("file://")))
+
+
+def test_parsers_send_every_row_to_one_of_two_outputs(spark, odd_dir):
+    from eventlens.plans import enrichment, orders, topics, traffic
+
+    messages = spark.read.parquet(os.path.join(odd_dir, "queue_messages.parquet"))
+    table = lambda name: spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")).count()
+    topic = lambda name: messages.where(messages.topic == name).count()
+    for job, rows in [(traffic.behavior_log_ingest, table("user_behavior")),
+                      (orders.order_log_ingest, table("order_log") + table("receipt_log")),
+                      (topics.word_log_parse, topic("words")), (topics.activity_parse, topic("activities"))]:
+        valid = job(spark, odd_dir)
+        rejects = spark.read.parquet(f"{output_folder(valid)}/rejects")
+        assert valid.count() + rejects.count() == rows
+        assert rejects.where("reject_reason IS NULL").count() == 0
+
+    tickets = spark.read.parquet(f"{output_folder(topics.ticket_report(spark, odd_dir))}/rejects")
+    parsed, _ = topics.parse_tickets(topics.topic(spark, odd_dir, "tickets"))
+    assert parsed.count() + tickets.count() == topic("tickets")
+    lines = spark.read.parquet(f"{output_folder(enrichment.dictionary_snapshot_parse(spark, odd_dir))}/rejects")
+    assert lines.count() == lines.where("size(split(rtrim(coalesce(line, '')), ' ')) < 3").count()
+
+
+def test_routed_jobs_write_an_output_for_each_route(spark, small_dir):
+    from eventlens.plans import enrichment, orders, ticks
+
+    for job, column, outputs in [
+            (orders.order_pay_timeout, "result", {"paid": ["paid"], "timeout": ["timeout"]}),
+            (enrichment.country_code_side_route, "route", {"main": ["main"], "side": ["side"]}),
+            (ticks.tick_lateness_classes, "status", {"kept": ["on_time", "late_accepted"], "late": ["dropped"]})]:
+        rows = job(spark, small_dir)
+        for output, values in outputs.items():
+            written = spark.read.parquet(f"{output_folder(rows)}/output={output}")
+            assert written.count() == rows.where(rows[column].isin(values)).count() > 0
+
+
+def test_values_ending_in_a_line_break_are_rejected(spark):
+    from eventlens.plans.topics import parse_activities, parse_word_log
+
+    columns = "msg_partition int, msg_offset long, msg_ts timestamp, value string"
+    for parse, value in [(parse_word_log, "a b\t2026-03-01 01:02:03"), (parse_activities, "a|2026/03/01 01:02:03")]:
+        good, bad = parse(spark.createDataFrame([(0, 0, None, value), (0, 1, None, value + "\n")], columns))
+        assert [r.msg_offset for r in good.collect()] == [0]
+        assert [r.msg_offset for r in bad.collect()] == [1]
 
 
 def test_ingest_time_windows_cover_all_messages(spark, small_dir):
