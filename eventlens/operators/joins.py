@@ -6,9 +6,8 @@ its range touches.  The join is then an equi-join on (key, bucket) with an
 exact range filter, so a hot key is spread over its time buckets instead of
 comparing every pair of its rows.
 
-Dictionary lookups broadcast the dictionary only after checking that its
-row count is within a bound; beyond it they fall back to a shuffled join
-whose hot keys are salted.
+Dictionary lookups are salted, so that a hot key is spread over several tasks
+where Spark finds the dictionary too large to broadcast.
 """
 
 from __future__ import annotations
@@ -21,9 +20,6 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.hashing import salt
 
-# Largest dictionary (rows) that is copied to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _bucket(ts: Column, width: int) -> Column:
     return F.floor(ts / F.lit(width)).cast("long")
@@ -62,26 +58,6 @@ def range_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_
     return lhs.join(rhs, cond, "inner").drop(lk, rk, "_lb", "_rb")
 
 
-def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
-    """``broadcast(dim)`` when ``dim`` has at most ``limit`` rows, else None.
-
-    The count runs on the (already reduced) dictionary, never on the event
-    side, so it is cheap.
-    """
-    return F.broadcast(dim) if dim.limit(limit + 1).count() <= limit else None
-
-
-def lookup(events: DataFrame, dim: DataFrame, on: Sequence[str], condition=None,
-           how: str = "left", salts: int = 8, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join events with a dictionary on ``on`` (plus an optional extra
-    ``condition(events_cols, dim_cols)``), broadcasting a bounded dictionary
-    and salting otherwise."""
-    small = bounded_broadcast(dim, limit)
-    if small is not None:
-        return _join(events, small, on, condition, how)
-    return salted_lookup(events, dim, on, condition, how, salts)
-
-
 def _join(events: DataFrame, dim: DataFrame, on: Sequence[str], condition, how: str,
           extra: Sequence[str] = ()) -> DataFrame:
     renamed = dim
@@ -94,11 +70,15 @@ def _join(events: DataFrame, dim: DataFrame, on: Sequence[str], condition, how:
     return out.drop(*[f"_d_{k}" for k in list(on) + list(extra)])
 
 
-def salted_lookup(events: DataFrame, dim: DataFrame, on: Sequence[str], condition=None,
-                  how: str = "left", salts: int = 8) -> DataFrame:
-    """Shuffled lookup where each dictionary row is copied ``salts`` times and
-    each event picks one copy by a hash of its own columns, so a hot key is
-    spread over ``salts`` tasks."""
+def lookup(events: DataFrame, dim: DataFrame, on: Sequence[str], condition=None,
+           how: str = "left", salts: int = 8) -> DataFrame:
+    """Join events with a dictionary on ``on``, plus an optional extra
+    ``condition(events_cols, dim_cols)``.
+
+    Each dictionary row is copied ``salts`` times and each event picks one
+    copy by a hash of its own columns.  Spark broadcasts a small dictionary;
+    a large one is shuffled, with a hot key spread over ``salts`` tasks.
+    """
     salted_events = events.withColumn("_salt", salt(F.struct(*events.columns), salts))
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return _join(salted_events, salted_dim, on, condition, how, extra=["_salt"]).drop("_salt")

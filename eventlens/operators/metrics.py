@@ -64,18 +64,10 @@ def windowed_bitmap_count(df: DataFrame, size_s: int = HOUR_S,
                           bits: int = BITMAP_BITS) -> DataFrame:
     """Distinct one-hash bitmap positions of page-view users per window.
 
-    Positions are gathered into Spark bitmaps of 32768 bits each (bucketed
-    by ``bitmap_bucket_number``), so a window's memory is bounded by
-    ``2**bits`` bits however many users it has.  Colliding users share a
-    bit, so the count can only undercount.
+    Colliding users share a position, so the count can only undercount.
     """
-    pos = bitmap_position(F.col("user_id"), bits) + 1  # bitmap positions count from 1
-    per_bucket = (with_window(page_views(df), size_s)
-                  .withColumn("_pos", pos)
-                  .groupBy("_win", F.bitmap_bucket_number("_pos").alias("_bucket"))
-                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_pos")).alias("_bm")))
-    counted = per_bucket.groupBy("_win").agg(
-        F.sum(F.bitmap_count("_bm")).cast("long").alias("bit_count"))
+    counted = with_window(page_views(df), size_s).groupBy("_win").agg(
+        F.count_distinct(bitmap_position(F.col("user_id"), bits)).alias("bit_count"))
     return finish_window(counted, size_s).select("window_start", "window_end", "bit_count")
 
 

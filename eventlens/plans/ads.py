@@ -26,12 +26,15 @@ def ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ad_click_log")
 
 
+def dated_clicks(clicks: DataFrame, zone: str = SHANGHAI) -> DataFrame:
+    return (clicks.withColumn("click_ts", from_seconds("ts_s"))
+            .withColumn("local_date", local_date("click_ts", zone)))
+
+
 def daily_cap(clicks: DataFrame, cap: int = CAP, zone: str = SHANGHAI) -> DataFrame:
     """Each click with its local date and status (accepted, warning, dropped)."""
-    dated = (clicks.withColumn("click_ts", from_seconds("ts_s"))
-             .withColumn("local_date", local_date("click_ts", zone)))
     return patterns.capped_sequence(
-        dated, ["user_id", "ad_id", "local_date"],
+        dated_clicks(clicks, zone), ["user_id", "ad_id", "local_date"],
         [F.col("ts_s"), F.col("province").asc_nulls_first(), F.col("city").asc_nulls_first()],
         F.floor(F.col("ts_s") / 3600), cap)
 
@@ -61,10 +64,10 @@ FROM ({_NUMBERED})
 
 def cap_warnings(clicks: DataFrame, cap: int = CAP, zone: str = SHANGHAI) -> DataFrame:
     """One warning per (user, ad, local day) that went past the cap."""
-    capped = daily_cap(clicks, cap, zone)
     keys = ["user_id", "ad_id", "local_date"]
-    day_clicks = capped.groupBy(*keys).agg(F.count(F.lit(1)).alias("day_clicks"))
-    warnings = capped.where(F.col("status") == "warning").select(
+    day_clicks = dated_clicks(clicks, zone).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("day_clicks")).where(F.col("day_clicks") > cap)
+    warnings = daily_cap(clicks, cap, zone).where(F.col("status") == "warning").select(
         *keys, F.col("click_ts").alias("warning_ts"))
     return warnings.join(day_clicks, keys).select(*keys, "warning_ts", "day_clicks")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_fields
 from eventlens.functions.time import floor_to
-from eventlens.operators.joins import BROADCAST_ROW_LIMIT, lookup
+from eventlens.operators.joins import lookup
 from eventlens.session import use_utc
 from eventlens.sinks.files import delivered
 from eventlens.sources import dictionary as dct
@@ -102,15 +102,10 @@ WHERE old.code IS NULL OR cur.code IS NULL OR old.country <> cur.country
 # ---------------------------------------------------------------- lookups
 
 
-def latest_lookup(messages: DataFrame, entries: DataFrame,
-                  broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Each message with the country of the newest version listing its code.
-
-    Dictionaries above ``broadcast_limit`` rows are joined by a salted
-    shuffle instead of being copied to every task.
-    """
+def latest_lookup(messages: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each message with the country of the newest version listing its code."""
     latest = dct.latest_entries(entries).select("code", "country")
-    joined = lookup(messages, latest, ["code"], limit=broadcast_limit)
+    joined = lookup(messages, latest, ["code"])
     return joined.withColumn("country", F.coalesce("country", F.lit(NO_MATCH)))
 
 
@@ -130,8 +125,7 @@ FROM ({_MSGS}) m LEFT JOIN ({_LATEST}) l ON m.code = l.code
 """
 
 
-def as_of_lookup(messages: DataFrame, entries: DataFrame, ttl: str | None = None,
-                 broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def as_of_lookup(messages: DataFrame, entries: DataFrame, ttl: str | None = None) -> DataFrame:
     """Each message with the value in force at its time (as-of lookup).
 
     The entry found is the latest version at or before ``msg_ts`` listing
@@ -145,7 +139,7 @@ def as_of_lookup(messages: DataFrame, entries: DataFrame, ttl: str | None = None
             (d["valid_to"].isNull() | (m["msg_ts"] < d["valid_to"]))
 
     joined = lookup(messages, intervals.select("code", "country", "valid_from", "valid_to"),
-                    ["code"], in_force, limit=broadcast_limit)
+                    ["code"], in_force)
     expired = F.lit(False)
     if ttl is not None:
         expired = F.col("msg_ts") >= F.col("valid_from") + F.expr(f"INTERVAL {ttl}")

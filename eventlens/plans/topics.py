@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import before_first_tab, split_fields, word_tokens
 from eventlens.functions.time import SHANGHAI, floor_to, local_format
-from eventlens.operators.joins import bounded_broadcast
 from eventlens.operators.lateness import with_watermark_trace
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import bucketed_prefix
@@ -387,15 +386,12 @@ def drop_blocklisted(lines: DataFrame, blocklist: DataFrame, user) -> DataFrame:
     """Lines whose user is not flagged true in the blocklist.
 
     Only flagged names are kept from the blocklist and made distinct, so
-    repeated entries never repeat or drop extra lines; a bounded list is
-    broadcast, a large one joins by shuffle.
+    repeated entries never repeat or drop extra lines.
     """
     flagged = (blocklist.where(F.col("flag") == F.lit(True))
                .select(F.col("user_name").alias("_blocked")).distinct())
-    small = bounded_broadcast(flagged)
-    side = small if small is not None else flagged
     return (lines.withColumn("_user", user)
-            .join(side, F.col("_user") == F.col("_blocked"), "left_anti")
+            .join(flagged, F.col("_user") == F.col("_blocked"), "left_anti")
             .drop("_user"))
 
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventlens.operators.joins import bounded_broadcast
 from eventlens.plans.enrichment import CODE_TOPIC, as_of_lookup
 from eventlens.plans.orders import RECON_COLUMNS
 from eventlens.plans.positions import records_from_positions
@@ -169,10 +168,8 @@ def run_blocklist_filter(spark: SparkSession, sources: Sequence[str], blocklist:
         ~F.col(END_MARKER) & (F.col("topic") == "user_clicks") & F.col("value").isNotNull())
     flagged = (blocklist.where(F.col("flag") == F.lit(True))
                .select(F.col("user_name").alias("_blocked")).distinct())
-    small = bounded_broadcast(flagged)
     kept = (clicks.withColumn("_user", click_user())
-            .join(small if small is not None else flagged,
-                  F.col("_user") == F.col("_blocked"), "left_anti")
+            .join(flagged, F.col("_user") == F.col("_blocked"), "left_anti")
             .select("msg_partition", "msg_offset", "value"))
     run_until_caught_up(kept.writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", checkpoint).option("path", out))

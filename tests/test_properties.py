@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.joins import lookup, salted_lookup
+from eventlens.operators.joins import lookup
 from eventlens.operators.scan import bucketed_prefix
 from eventlens.operators.windows import sliding
 
@@ -38,12 +38,12 @@ def test_bucketed_prefix_equals_plain_window(spark, rows, block, inclusive):
 @SETTINGS
 @given(codes=st.lists(st.sampled_from(["AM", "CN", "US", "xx", ""]), min_size=1, max_size=40),
        salts=st.integers(1, 6))
-def test_salted_lookup_equals_broadcast_lookup(spark, codes, salts):
+def test_lookup_equals_a_plain_join(spark, codes, salts):
     events = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "id long, code string")
     dim = spark.createDataFrame([("AM", "Armenia"), ("CN", "China"), ("US", "States")],
                                 "code string, country string")
-    a = lookup(events, dim, ["code"]).collect()
-    b = salted_lookup(events, dim, ["code"], salts=salts).collect()
+    a = events.join(dim, "code", "left").select("id", "code", "country").collect()
+    b = lookup(events, dim, ["code"], salts=salts).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
@@ -78,17 +78,22 @@ def test_counts_with_totals_in_one_pass(spark, small_dir):
     assert two.exceptAll(one).count() == 0
 
 
-def test_salted_fallback_equals_broadcast_for_dictionary_lookups(spark, odd_dir):
+def test_shuffled_dictionary_lookups_equal_broadcast_ones(spark, odd_dir):
     from eventlens.plans import enrichment
     from eventlens.sources import dictionary
 
     messages = enrichment.code_messages(spark, odd_dir)
     entries = dictionary.snapshot_entries(enrichment.country_dict(spark, odd_dir))
     for run in (enrichment.latest_lookup, enrichment.as_of_lookup):
-        small = run(messages, entries)
-        big = run(messages, entries, broadcast_limit=0)
-        assert small.exceptAll(big).count() == 0
-        assert big.exceptAll(small).count() == 0
+        broadcast = sorted(map(repr, run(messages, entries).collect()))
+        threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            shuffled = run(messages, entries)
+            assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
+            assert sorted(map(repr, shuffled.collect())) == broadcast
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def _bursts_by_hand(rows, n, within):
