@@ -18,7 +18,7 @@ def parse_lines(lines: DataFrame, text: str = "line") -> tuple[DataFrame, DataFr
     """Split dictionary lines into entries (code, country) and rejects."""
     fields = split_fields(F.col(text), " ")
     with_fields = lines.withColumn("_fields", fields)
-    ok = F.size("_fields") >= 3
+    ok = F.coalesce(F.size("_fields") >= 3, F.lit(False))
     entries = (with_fields.where(ok)
                .withColumn("code", F.col("_fields")[0])
                .withColumn("country", F.concat_ws("-", F.col("_fields")[1], F.col("_fields")[2]))

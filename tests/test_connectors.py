@@ -187,3 +187,11 @@ def test_jdbc_partitioned_filtered_read(spark):
     read = jdbc.read_positions(spark, url, "offset_store", "main", parts)
     assert read.rdd.getNumPartitions() == 4
     assert sorted(r.stored_offset for r in read.collect()) == [p * 10 for p in range(8)]
+
+
+def test_missing_dictionary_lines_are_rejects(spark):
+    from eventlens.sources.dictionary import parse_lines
+
+    entries, rejects = parse_lines(spark.createDataFrame([("AB Foo Bar",), ("",), (None,)], "line string"))
+    assert [(r.code, r.country) for r in entries.collect()] == [("AB", "Foo-Bar")]
+    assert rejects.count() == 2

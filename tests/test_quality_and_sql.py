@@ -21,6 +21,9 @@ def test_rejects_plus_valid_equal_inputs(spark, odd_dir):
         n["order_log"] + n["receipt_log"]
     words = topics.topic(spark, odd_dir, "words").count()
     assert topics.word_log_parse(spark, odd_dir).count() + summary.get("words", 0) == words
+    unusable = con.sql("SELECT count(*) FROM country_dict "
+                       "WHERE len(string_split(rtrim(coalesce(line, ''), ' '), ' ')) < 3").fetchall()[0][0]
+    assert summary.get("country_dict", 0) == unusable
 
 
 def test_label_functions_in_sql(spark):
