@@ -1,9 +1,11 @@
 """Drop lines that repeat a template seen in an earlier document.
 
 Lines are sorted into a tree of fixed depth: by their number of tokens, then by
-their first tokens, where a token with a digit counts as a variable field.  In
-a leaf, the most frequent token of each position makes up the template, and
-lines that agree with most of it differ only in variable fields.
+their first tokens, where numbers, dates and the like count as variable fields.
+In a leaf, the most frequent token of each position makes up the template, and
+lines that agree with most of it differ only in variable fields.  Lines that
+are little more than fields (prices, links, rows of numbers) carry their meaning
+in them, so they repeat only what is equal to the letter.
 """
 
 from __future__ import annotations
@@ -18,11 +20,28 @@ LEADING = 3
 #: Part of a template's tokens that a line must have.
 AGREEMENT = 0.75
 FIELD = "<*>"
+#: A digit with the ASCII characters around it.  Scripts without spaces keep the
+#: text next to a number.
+VARIABLE = r"(?<![!-~])[!-/:-~]*+\d[!-~]*+"
+#: A template has so many letters outside of its fields for each field, and once more.
+LETTERS = 4
 #: Leaves are first told apart by so many parts of their hash; the table of
 #: wanted parts never has more rows, so every task can have a copy.
 LEAF_PARTS = 1 << 20
 
 
+def masked(text: Column) -> Column:
+    return F.regexp_replace(text, VARIABLE, FIELD)
+
+
+def letters(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
+
+
+def fields(text: Column) -> Column:
+    return (F.length(text) - F.length(F.replace(text, F.lit(FIELD), F.lit("")))) / len(FIELD)
+
+
 def tree_lines(docs: DataFrame) -> DataFrame:
     """(document, id, place, leaf, line_hash, line) of every line with a token.
 
@@ -34,7 +53,7 @@ def tree_lines(docs: DataFrame) -> DataFrame:
         F.coalesce("doc_id", F.xxhash64("text")).alias("id"),
         F.posexplode(F.split(text, "\n")).alias("place", "line")).where("trim(line) <> ''")
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    leading = F.regexp_replace(F.substring_index("line", " ", LEADING), r"\S*\d\S*", FIELD)
+    leading = masked(F.substring_index("line", " ", LEADING))
     return lines.select("document", "id", "place", F.xxhash64(tokens, leading).alias("leaf"),
                         F.xxhash64("line").alias("line_hash"), "line")
 
@@ -61,9 +80,9 @@ def first_documents(lines: DataFrame, docs: DataFrame) -> DataFrame:
         .where("lines > 1 and low <> high").select("leaf"), "line-leaves")
     part = F.pmod("leaf", F.lit(LEAF_PARTS)).alias("part")
     parts = F.broadcast(varied.select(part).distinct())
-    masked = F.transform(F.split("line", " "), lambda t: F.when(t.rlike(r"\d"), FIELD).otherwise(t))
-    wanted = tree_lines(docs).withColumn("part", part).join(parts, "part", "left_semi")
-    texts = stored(wanted.join(varied, "leaf").select("leaf", "line_hash", masked.alias("tokens"))
+    wanted = tree_lines(docs).withColumn("part", part).join(parts, "part", "left_semi").withColumn(
+        "text", masked(F.col("line"))).where(letters(F.col("text")) >= LETTERS * (1 + fields(F.col("text"))))
+    texts = stored(wanted.join(varied, "leaf").select("leaf", "line_hash", F.split("text", " ").alias("tokens"))
                    .dropDuplicates(["leaf", "line_hash"]), "line-texts")
     alike = texts.join(leaf_templates(texts), "leaf").where(
         agreement(F.col("tokens"), F.col("template")) >= AGREEMENT).select("leaf", "line_hash")

@@ -121,6 +121,16 @@ def test_repeated_lines(spark):
     assert found[3] is None and found[4] == "" and found[5] == ""
 
 
+def test_lines_of_little_but_fields_repeat_only_equal_lines(spark):
+    # made-up prices, dates, links, rows of numbers and paragraphs without spaces
+    lines = [("$12.50", "$13.75"), ("2024-01-02", "2023-05-06"), ("http://a.example/1", "http://b.example/2"),
+             ("12 7 9 44", "3 8 1 52"), ("我们在2024年去了北京的长城", "他们从1999年起住在上海的郊区")]
+    rows = [(1, "\n".join(a for a, _ in lines)), (2, "\n".join(b for _, b in lines)), (3, "$12.50\n版权所有2023年某某出版有限公司"),
+            (4, "版权所有2024年某某出版有限公司")]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_repeated_lines(frame(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: rows[1][1], 3: "版权所有2023年某某出版有限公司", 4: ""}
+
+
 @pytest.mark.parametrize("job", [
     exact_dedup.exact_copies, near_dedup.near_copies, near_dedup.without_near_copies, line_templates.drop_repeated_lines])
 def test_empty_tables(spark, job):
