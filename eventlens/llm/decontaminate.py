@@ -3,8 +3,10 @@
 A short item makes up a tiny part of a long document, too little for MinHash.
 So items are partitioned by size, and for each partition documents are read in
 overlapping windows of at most twice its largest item: any copied item lies in
-one window and makes up a fair part of it.  What the search finds is verified
-by the exact share of the item's shingles that the document holds.
+one window and makes up a fair part of it.  Items so short that a document must
+hold them whole are looked up by a shingle of theirs, without MinHash.  What the
+search finds is verified by the exact share of the item's shingles that the
+document holds.
 """
 
 from __future__ import annotations
@@ -17,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import read, stored, with_key
-from eventlens.llm.shingles import mixed, shingle_slices
+from eventlens.llm.shingles import WORDS, mixed, shingle_slices, word_count
 
 #: Percent of an item's shingles that a document must hold.
 CONTAINED = 75
 #: A window with three quarters of an item is missed with a probability of
 #: (1 - 0.176)**64 at worst, about 4 in a million.
 PERMUTATIONS = 64
+#: Of items with up to so many shingles a document must hold all.
+WHOLE = 3
 #: Items of the smallest partition have up to so many shingles; each further
 #: partition takes items up to twice as large.
 SMALLEST = 8
@@ -49,16 +53,24 @@ def search_keys(values: np.ndarray, level: int) -> np.ndarray:
 
 
 def describe_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, partition, shingles and search keys of (item_id, text); items without words are left out."""
+    """Size, partition, shingles and search keys of (item_id, text); items without words are left out.
+
+    Items to be found whole have a shingle as their key and, as their partition,
+    minus the number of words in it.
+    """
     for batch in batches:
-        ids, rows = batch.column("item_id").to_pylist(), []
+        ids, texts, rows = batch.column("item_id").to_pylist(), batch.column("text").to_pylist(), []
         for row, hashes, bounds in shingle_slices(batch.column("text")):
             for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
                 if b > a:
                     own = np.unique(hashes[a:b])
-                    level = max(0, int(np.ceil(np.log2((b - a) / SMALLEST))))
-                    rows.append({"item_id": ids[row + i], "n": len(own), "level": level, "shingles": own.view(np.int64),
-                                 "keys": search_keys(least(own, np.array([0])), level)[:, 0].view(np.int64)})
+                    if len(own) <= WHOLE:
+                        level, keys = -min(word_count(texts[row + i]), WORDS), own[:1]
+                    else:
+                        level = max(0, int(np.ceil(np.log2((b - a) / SMALLEST))))
+                        keys = search_keys(least(own, np.array([0])), level)[:, 0]
+                    rows.append({"item_id": ids[row + i], "n": len(own), "level": level,
+                                 "shingles": own.view(np.int64), "keys": keys.view(np.int64)})
         yield pa.RecordBatch.from_pylist(rows, pa.schema([
             ("item_id", pa.int64()), ("n", pa.int64()), ("level", pa.int32()),
             ("shingles", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))]))
@@ -82,12 +94,23 @@ def window_search(levels: list[int], fewest: int, wanted_keys: np.ndarray, wante
     document's shingles that may belong to an item, if they would do for an item
     of ``fewest`` shingles.
     """
+    whole = WORDS in [-level for level in levels]
+    shorter = sorted(-level for level in levels if -WORDS < level < 0)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mask = np.uint64(FILTER_BITS - 1)
         keys, shingles = (np.unpackbits(x).view(bool) for x in (wanted_keys, wanted_shingles))
         for batch in batches:
-            for row, hashes, bounds in shingle_slices(batch.column("text")):
+            for slices in zip(*(shingle_slices(batch.column("text"), size) for size in [WORDS, *shorter])):
+                row, hashes, bounds = slices[0]
                 found: dict[int, list] = {}
+                singles: dict[int, list] = {}
+                for _, single, limits in slices if whole else slices[1:]:
+                    near = np.flatnonzero(keys[single & mask] & shingles[single & mask])
+                    owners = np.searchsorted(limits, near, "right") - 1
+                    for i, value in set(zip(owners.tolist(), single[near].tolist())):
+                        found.setdefault(i, []).append(value)
+                        singles.setdefault(i, []).append(value)
                 sizes = np.diff(bounds)
                 docs = np.flatnonzero(sizes)
                 if not len(docs):
@@ -110,14 +133,15 @@ def window_search(levels: list[int], fewest: int, wanted_keys: np.ndarray, wante
                     level += 1
                     even = np.flatnonzero(place % 2 == 0)
                     values, owner, place = np.minimum.reduceat(values, even, 1), owner[even], place[even] // 2
-                own = {i: np.unique(hashes[bounds[i]:bounds[i + 1]]) for i in sorted(found)}
+                own = {i: np.unique(np.append(hashes[bounds[i]:bounds[i + 1]], np.array(singles.get(i, []), np.uint64)))
+                       for i in sorted(found)}
                 own = {i: h[shingles[h & mask]] for i, h in own.items()}
                 at = [i for i, h in own.items() if 100 * len(h) >= CONTAINED * fewest]
                 if at:
                     yield pa.RecordBatch.from_arrays([
                         batch.column("doc_id").take(pa.array([row + i for i in at])),
                         batch.column("text_hash").take(pa.array([row + i for i in at])),
-                        pa.array([np.unique(found[i]).view(np.int64) for i in at], pa.list_(pa.int64())),
+                        pa.array([np.unique(np.array(found[i], np.uint64)).view(np.int64) for i in at], pa.list_(pa.int64())),
                         pa.array([own[i].view(np.int64) for i in at], pa.list_(pa.int64()))],
                         names=["doc_id", "text_hash", "keys", "shingles"])
     return search
@@ -129,7 +153,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns a row for each document and item with doc_id, text_hash, item_id,
     shared (shingles of the item in the document), n (all of the item's) and
     containment.  Null and empty texts hold nothing and are found nowhere; an
-    item of less than five words is only found as a whole document.
+    item of less than five words is one shingle of that length.
     """
     items = stored(benchmark.select("item_id", "text").mapInArrow(describe_items, ITEMS), "benchmark-items")
     levels = items.groupBy("level").agg(F.min("n").alias("fewest")).collect()

@@ -86,6 +86,11 @@ def shingle_slices(texts: pa.Array, size: int = WORDS, parts: np.ndarray = WHITE
         row = stop
 
 
+def word_count(text: str) -> int:
+    """Words between ASCII white space."""
+    return len(text.encode("utf-8", "surrogatepass").split())
+
+
 def text_shingles(text: str | None) -> set[int]:
     """The distinct shingle hashes of one text."""
     return {int(h) for _, hashes, _ in shingle_slices(pa.array([text], pa.string())) for h in hashes}

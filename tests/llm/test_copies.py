@@ -110,6 +110,19 @@ def test_leaks(spark, texts):
     assert {(206, 1), (206, 2), (206, None), (203, 6)} <= expected
 
 
+def test_leaks_of_few_words(spark):
+    rng = random.Random(5)
+    words = [f"w{rng.randrange(10 ** 6)}" for _ in range(40_000)]
+    docs = [(i, " ".join(words[200 * i:200 * i + 200])) for i in range(200)]
+    items = [(10 * i + n, " ".join(words[200 * i + 90:200 * i + 90 + n]).upper()) for i in range(200) for n in range(1, 8)]
+    found = decontaminate.leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    held = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert {(i, 10 * i + n) for i in range(200) for n in range(1, 8)} <= held
+    texts = {i: f" {t} " for i, t in docs}
+    wanted = dict(items)
+    assert all(f" {wanted[i].lower()} " in texts[d] for d, i in held)
+
+
 def test_repeated_lines(spark):
     # made-up log lines and notices
     rows = [(1, "Session 17 opened for user anna on host 4\nfirst own line\nShared notice"),
