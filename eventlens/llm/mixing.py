@@ -76,15 +76,19 @@ def block_schedule(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     """When each block of a source is shown: (key, block, epoch, turn).
 
     ``turn`` is the block's place in that pass's own permutation.  The last
-    pass ends with the block that reaches the source's part of the budget.
+    pass ends with the block that reaches the source's part of the budget.  Later
+    passes leave out what rounding errors alone would add; the first one never
+    does, so that a source shown once is shown in full.
     """
     passes = sizes.join(weights.select("key", "epochs", "tokens", "weight"), "key").withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("epochs") - 1e-6) - 1, F.lit(0)).cast("int"))))
     order = Window.partitionBy("key", "epoch").orderBy(F.xxhash64("epoch", "key", "block"), "block")
     before = F.coalesce(F.sum("block_tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     left = (F.col("epochs") - F.col("epoch")) * F.col("tokens")
+    rounding = F.when(F.col("epoch") > 0, 1e-6 * F.col("tokens")).otherwise(0.0)
+    first_in_full = (F.col("epoch") == 0) & (F.col("epochs") >= 1 - 1e-9)
     return (passes.withColumn("turn", F.row_number().over(order) - 1).withColumn("before", before)
-            .where(F.col("before") < left - 1e-6 * F.col("tokens"))
+            .where(first_in_full | (F.col("before") < left - rounding))
             .select("key", "block", "epoch", "turn", "weight"))
 
 

@@ -43,6 +43,15 @@ def test_mix_shows_every_row_and_small_sources_more(spark):
     assert all(shown[i] == 2 for i in range(1000, 1200))
 
 
+def test_mix_shows_a_short_text_beside_a_huge_one(spark):
+    keys = [f"source {i}" for i in range(8)]  # the short block comes last in some of them
+    sizes = spark.createDataFrame([(k, b, n) for k in keys for b, n in enumerate([2, 2_000_000])],
+                                  "key string, block long, block_tokens long")
+    weights = spark.createDataFrame([(k, 1.0, 2_000_002, 0.125) for k in keys],
+                                    "key string, epochs double, tokens long, weight double")
+    assert mixing.block_schedule(sizes, weights).count() == 16
+
+
 def test_mix_keeps_to_a_budget_and_reaches_an_entropy(spark):
     sources = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10)], "key string, tokens long")
     exponent = mixing.bisect_exponent(sources, entropy=1.2)
