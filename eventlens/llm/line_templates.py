@@ -2,9 +2,9 @@
 
 Lines are sorted into a tree of fixed depth: by their number of tokens, then by
 their first tokens, where numbers, dates and the like count as variable fields.
-In a leaf, the most frequent token of each position makes up the template, and
-lines that agree with most of it differ only in variable fields.  Lines that
-are little more than fields (prices, links, rows of numbers) carry their meaning
+A leaf can hold many templates: the tokens of a line that fewest lines of the
+leaf share are fields as well, and lines that are equal but for their fields
+have one template.  Lines that are little more than fields (prices, links, rows of numbers) carry their meaning
 in them, so they repeat only what is equal to the letter.
 """
 
@@ -17,7 +17,7 @@ from eventlens.llm.common import read, stored
 
 #: Leading tokens that a leaf's lines share.
 LEADING = 3
-#: Part of a template's tokens that a line must have.
+#: Part of a line's tokens that its template fixes.
 AGREEMENT = 0.75
 FIELD = "<*>"
 #: A digit with the ASCII characters around it.  Scripts without spaces keep the
@@ -58,18 +58,29 @@ def tree_lines(docs: DataFrame) -> DataFrame:
                         F.xxhash64("line").alias("line_hash"), "line")
 
 
-def leaf_templates(texts: DataFrame) -> DataFrame:
-    """(leaf, template): the most frequent token at each position of distinct lines."""
-    votes = texts.select("leaf", F.posexplode("tokens").alias("position", "token")).groupBy(
-        "leaf", "position", "token").agg(F.count("*").alias("lines"))
-    chosen = votes.groupBy("leaf", "position").agg(F.max(F.struct("lines", "token")).alias("most"))
-    ordered = F.sort_array(F.collect_list(F.struct("position", "most.token")))
-    return chosen.groupBy("leaf").agg(F.transform(ordered, lambda t: t["token"]).alias("template"))
+def line_templates(texts: DataFrame) -> DataFrame:
+    """(leaf, line_hash, template) of distinct lines (leaf, line_hash, text) with enough fixed text.
 
-
-def agreement(tokens: Column, template: Column) -> Column:
-    same = F.zip_with(tokens, template, lambda a, b: F.when(a == b, 1).otherwise(0))
-    return F.aggregate(same, F.lit(0), lambda total, x: total + x) / F.size(tokens)
+    ``template`` is a hash of the tokens left when the rarest of the line, by
+    how many lines of the leaf have them at their place, become fields too.
+    Lines of one template so agree in all other places.
+    """
+    token = F.col("token")
+    tokens = texts.select("leaf", "line_hash", F.posexplode(F.split("text", " ")).alias("position", "token")).select(
+        "leaf", "line_hash", "position", F.xxhash64("leaf", "position", "token").alias("place_hash"),
+        letters(token).alias("letters"), fields(token).alias("fields"))
+    votes = tokens.groupBy("place_hash").agg(F.count("*").alias("lines")).where("lines > 1")
+    voted = tokens.join(votes, "place_hash", "left").withColumn("lines", F.coalesce("lines", F.lit(1)))
+    shared = F.col("lines") > 1
+    ranked = voted.groupBy("leaf", "line_hash").agg(
+        F.sort_array(F.collect_list(F.struct("lines", "position", "place_hash"))).alias("tokens"),
+        F.sum(F.when(shared, F.col("letters")).otherwise(0)).alias("letters"),
+        F.sum(F.when(shared, F.col("fields")).otherwise(1)).alias("fields"))
+    rare = F.floor(F.size("tokens") * (1 - AGREEMENT)).cast("int")
+    fixed = F.slice("tokens", rare + 1, F.size("tokens") - rare)
+    in_order = F.array_sort(F.transform(fixed, lambda t: F.struct(t["position"], t["place_hash"])))
+    return ranked.where(F.col("letters") >= LETTERS * (1 + F.col("fields"))).select(
+        "leaf", "line_hash", F.xxhash64(in_order).alias("template"))
 
 
 def first_documents(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -81,14 +92,13 @@ def first_documents(lines: DataFrame, docs: DataFrame) -> DataFrame:
     part = F.pmod("leaf", F.lit(LEAF_PARTS)).alias("part")
     parts = F.broadcast(varied.select(part).distinct())
     wanted = tree_lines(docs).withColumn("part", part).join(parts, "part", "left_semi").withColumn(
-        "text", masked(F.col("line"))).where(letters(F.col("text")) >= LETTERS * (1 + fields(F.col("text"))))
-    texts = stored(wanted.join(varied, "leaf").select("leaf", "line_hash", F.split("text", " ").alias("tokens"))
+        "text", masked(F.col("line"))).where(letters(F.col("text")) > 0)
+    texts = stored(wanted.join(varied, "leaf").select("leaf", "line_hash", "text")
                    .dropDuplicates(["leaf", "line_hash"]), "line-texts")
-    alike = texts.join(leaf_templates(texts), "leaf").where(
-        agreement(F.col("tokens"), F.col("template")) >= AGREEMENT).select("leaf", "line_hash")
-    alike = stored(alike.join(repeats, ["leaf", "line_hash"]), "line-alike")
-    shared = alike.groupBy("leaf").agg(F.min("first").alias("template_first"))
-    of_template = alike.join(shared, "leaf").select("leaf", "line_hash", "template_first")
+    alike = stored(line_templates(texts).join(repeats, ["leaf", "line_hash"]), "line-alike")
+    shared = alike.groupBy("template").agg(F.count("*").alias("lines"), F.min("first").alias("template_first")).where(
+        "lines > 1")
+    of_template = alike.join(shared, "template").select("leaf", "line_hash", "template_first")
     return repeats.join(of_template, ["leaf", "line_hash"], "left").select(
         "leaf", "line_hash", F.coalesce("template_first", "first").alias("first"))
 

@@ -134,6 +134,17 @@ def test_repeated_lines(spark):
     assert found[3] is None and found[4] == "" and found[5] == ""
 
 
+def test_templates_that_begin_alike(spark):
+    # made-up log lines
+    kinds = ["connection from {} closed by peer", "{} has started to copy files", "cache of {} is full again",
+             "no answer from {} within time"]
+    names = ["anna", "berta", "carla", "dora", "emma"]
+    rows = [(d, "\n".join(f"2024-01-0{d} 10:0{d}:17 INFO " + kind.format(name) for kind in kinds))
+            for d, name in enumerate(names, 1)]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_repeated_lines(frame(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "", 3: "", 4: "", 5: ""}
+
+
 def test_lines_of_little_but_fields_repeat_only_equal_lines(spark):
     # made-up prices, dates, links, rows of numbers and paragraphs without spaces
     lines = [("$12.50", "$13.75"), ("2024-01-02", "2023-05-06"), ("http://a.example/1", "http://b.example/2"),
