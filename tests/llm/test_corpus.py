@@ -118,6 +118,22 @@ def test_license_spans(spark):
                      (1, "rights-reserved"): "All rights reserved"}
 
 
+def test_license_texts_and_headers(spark):
+    texts = dict(t for t in licenses.known_templates() if len(t[1]) > 600)
+    later = {name: texts[name][len(texts[name]) // 2:] for name in ("MIT", "BSD-2-Clause", "Apache-2.0")}
+    gnu = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+           "General Public License as published by the Free Software Foundation; either version 2.1 of the License")
+    sharing = "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
+    cases = [*texts.items(), *later.items(), ("LGPL-2.1", gnu), ("CC-BY-SA-4.0", sharing), ("MIT", texts["MIT"] * 2)]
+    docs = spark.createDataFrame([(i, "Some words before. " + t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
+    found = {i: [] for i in range(len(cases))}
+    for r in licenses.license_spans(docs).collect():
+        found[r["doc_id"]].append((r["license"], r["coverage"]))
+    assert {i: {name for name, _ in f} for i, f in found.items()} == {i: {name} for i, (name, _) in enumerate(cases)}
+    assert all(found[i] == [(name, 1.0)] for i, name in enumerate(texts))
+    assert all(0.3 < found[len(texts) + i][0][1] < 0.7 for i in range(3)) and len(found[len(cases) - 1]) == 2
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd_dir):
     docs = read(spark, odd_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")
     result = corpus_pipeline.run(spark, odd_dir)
