@@ -24,7 +24,7 @@ from eventlens.llm.shingles import PUNCTUATION, shingle_slices
 TEXTS = Path(__file__).with_name("license_texts")
 #: Templates are looked up by runs of three words, those of up to ``SHORT`` words
 #: by single words, as a changed word may leave no such run.
-WORDS, SHORT = 3, 0
+WORDS, SHORT = 3, 12
 #: Templates of more words are long texts, of which a passage will do.
 LONG, PASSAGE = 80, 20
 #: Words that may be missing or added on the way, in a notice and in a long text,

@@ -134,6 +134,11 @@ def test_license_texts_and_headers(spark):
     assert all(0.3 < found[len(texts) + i][0][1] < 0.7 for i in range(3)) and len(found[len(cases) - 1]) == 2
 
 
+def test_short_notices_with_a_changed_word(spark):
+    docs = spark.createDataFrame([(1, "Released under an MIT License"), (2, "Released by the press")], "doc_id long, text string")
+    assert [(r["doc_id"], r["license"], r["coverage"]) for r in licenses.license_spans(docs).collect()] == [(1, "MIT", 0.8)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd_dir):
     docs = read(spark, odd_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")
     result = corpus_pipeline.run(spark, odd_dir)
