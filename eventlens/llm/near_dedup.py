@@ -32,9 +32,6 @@ SIMILAR = 75
 PERMUTATIONS, BAND = 120, 5
 #: 64-bit words of a set's parity bits, which bound how much two sets share.
 PARITY_WORDS = 32
-#: Shingle hashes are kept with 40 bits; two different shingles of a pair of
-#: texts with a thousand words each agree with a probability of 1 in a million.
-BYTES = 5
 
 SIGNED = "doc_id long, text_hash long, n_shingles long, set_id long, shingles binary, bands array<long>"
 
@@ -44,13 +41,11 @@ _BAND_SALT = _random.integers(0, 1 << 63, 2 * PERMUTATIONS // BAND, dtype=np.uin
 
 
 def packed(hashes: np.ndarray) -> bytes:
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :BYTES].tobytes()
+    return hashes.astype("<u8").tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // BYTES, 8), np.uint8)
-    wide[:, :BYTES] = np.frombuffer(data, np.uint8).reshape(-1, BYTES)
-    return wide.view("<u8").ravel()
+    return np.frombuffer(data, "<u8")
 
 
 def band_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -74,7 +69,7 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingle set and bucket keys for (doc_id, text_hash, text)."""
     for batch in batches:
         for row, hashes, bounds in shingle_slices(batch.column("text")):
-            sets = [np.unique(hashes[a:b] & np.uint64((1 << 8 * BYTES) - 1)) for a, b in zip(bounds, bounds[1:])]
+            sets = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
             bands: list = [None] * len(sets)

@@ -78,6 +78,11 @@ def test_parity_bits_never_hide_a_shared_shingle(spark):
     assert next(bound for a, b, bound in pairs if (a, b) == (3, 5)) < 5  # two sets of 40 with nothing in common
 
 
+def test_shingle_sets_keep_all_bits():
+    hashes = np.array([5, 5 + (1 << 40), 5 + (1 << 63)], np.uint64)
+    assert near_dedup.unpacked(near_dedup.packed(hashes)).tolist() == hashes.tolist()
+
+
 def test_near_copies(spark, texts):
     sets = [shingles(t) for _, t in texts]
     group = list(range(len(texts)))
