@@ -27,7 +27,7 @@ from eventlens.session import job_folder
 #: Tokens of a block, and bytes of text for each shard of a level.
 BLOCK_TOKENS, SHARD_BYTES = 3_000_000, 24 << 20
 #: How many occurrences of a word the estimate without the word before it counts for.
-PRIOR = 20.0
+PRIOR = 500.0
 LEVELS = {1: elias_fano.Words, 2: elias_fano.Pairs}
 
 #: The end of a text is a token; its start only stands before the first one.
