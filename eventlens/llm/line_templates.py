@@ -2,9 +2,10 @@
 
 Lines are sorted into a tree of fixed depth: by their number of tokens, then by
 their first tokens, where numbers, dates and the like count as variable fields.
-A leaf can hold many templates: the tokens of a line that fewest lines of the
-leaf share are fields as well, and lines that are equal but for their fields
-have one template.  Lines that are little more than fields (prices, links, rows of numbers) carry their meaning
+Lines that are equal but for these fields have one template.  A leaf can hold
+many templates: where lines with such fields, as in logs, agree in nearly all
+tokens across documents, the tokens that fewest of them share are fields as
+well.  Prose that differs in a word states different facts and stays.  Lines that are little more than fields (prices, links, rows of numbers) carry their meaning
 in them, so they repeat only what is equal to the letter.
 """
 
@@ -17,8 +18,9 @@ from eventlens.llm.common import read, stored
 
 #: Leading tokens that a leaf's lines share.
 LEADING = 3
-#: Part of a line's tokens that its template fixes.
-AGREEMENT = 0.75
+#: Part of a line's tokens that its template fixes, and in how many documents
+#: lines must agree so before other words than numbers count as fields.
+AGREEMENT, DOCUMENTS = 0.875, 5
 FIELD = "<*>"
 #: A digit with the ASCII characters around it.  Scripts without spaces keep the
 #: text next to a number.
@@ -59,28 +61,28 @@ def tree_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_templates(texts: DataFrame) -> DataFrame:
-    """(leaf, line_hash, template) of distinct lines (leaf, line_hash, text) with enough fixed text.
+    """(leaf, line_hash, text_hash, template) of distinct lines (leaf, line_hash, text) with enough fixed text.
 
-    ``template`` is a hash of the tokens left when the rarest of the line, by
+    ``text_hash`` stands for the line with its numbers as fields.  ``template`` is a hash of the tokens left when the rarest of the line, by
     how many lines of the leaf have them at their place, become fields too.
-    Lines of one template so agree in all other places.
+    Lines of one template so agree in all other places.  It is null for lines without numbers.
     """
     token = F.col("token")
-    tokens = texts.select("leaf", "line_hash", F.posexplode(F.split("text", " ")).alias("position", "token")).select(
-        "leaf", "line_hash", "position", F.xxhash64("leaf", "position", "token").alias("place_hash"),
+    tokens = texts.select("leaf", "line_hash", F.xxhash64("leaf", "text").alias("text_hash"), F.posexplode(F.split("text", " ")).alias("position", "token")).select(
+        "leaf", "line_hash", "text_hash", "position", F.xxhash64("leaf", "position", "token").alias("place_hash"),
         letters(token).alias("letters"), fields(token).alias("fields"))
     votes = tokens.groupBy("place_hash").agg(F.count("*").alias("lines")).where("lines > 1")
     voted = tokens.join(votes, "place_hash", "left").withColumn("lines", F.coalesce("lines", F.lit(1)))
     shared = F.col("lines") > 1
-    ranked = voted.groupBy("leaf", "line_hash").agg(
+    ranked = voted.groupBy("leaf", "line_hash", "text_hash").agg(
         F.sort_array(F.collect_list(F.struct("lines", "position", "place_hash"))).alias("tokens"),
-        F.sum(F.when(shared, F.col("letters")).otherwise(0)).alias("letters"),
+        F.sum(F.when(shared, F.col("letters")).otherwise(0)).alias("letters"), F.sum("fields").alias("numbers"),
         F.sum(F.when(shared, F.col("fields")).otherwise(1)).alias("fields"))
     rare = F.floor(F.size("tokens") * (1 - AGREEMENT)).cast("int")
     fixed = F.slice("tokens", rare + 1, F.size("tokens") - rare)
     in_order = F.array_sort(F.transform(fixed, lambda t: F.struct(t["position"], t["place_hash"])))
     return ranked.where(F.col("letters") >= LETTERS * (1 + F.col("fields"))).select(
-        "leaf", "line_hash", F.xxhash64(in_order).alias("template"))
+        "leaf", "line_hash", "text_hash", F.when(F.col("numbers") > 0, F.xxhash64(in_order)).alias("template"))
 
 
 def first_documents(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -96,9 +98,12 @@ def first_documents(lines: DataFrame, docs: DataFrame) -> DataFrame:
     texts = stored(wanted.join(varied, "leaf").select("leaf", "line_hash", "text")
                    .dropDuplicates(["leaf", "line_hash"]), "line-texts")
     alike = stored(line_templates(texts).join(repeats, ["leaf", "line_hash"]), "line-alike")
-    shared = alike.groupBy("template").agg(F.count("*").alias("lines"), F.min("first").alias("template_first")).where(
-        "lines > 1")
-    of_template = alike.join(shared, "template").select("leaf", "line_hash", "template_first")
+    kinds = F.array(F.struct(F.col("text_hash").alias("hash"), F.lit(2).alias("documents")),
+                    F.struct(F.col("template").alias("hash"), F.lit(DOCUMENTS).alias("documents")))
+    alike = alike.select("leaf", "line_hash", "first", F.explode(kinds).alias("kind")).where("kind.hash is not null")
+    shared = alike.groupBy("kind").agg(F.count_distinct("first").alias("found"), F.min("first").alias("template_first")).where(
+        "found >= kind.documents")
+    of_template = alike.join(shared, "kind").groupBy("leaf", "line_hash").agg(F.min("template_first").alias("template_first"))
     return repeats.join(of_template, ["leaf", "line_hash"], "left").select(
         "leaf", "line_hash", F.coalesce("template_first", "first").alias("first"))
 
