@@ -31,11 +31,12 @@ WHOLE = 3
 #: Items of the smallest partition have up to so many shingles; each further
 #: partition takes items up to twice as large.
 SMALLEST = 8
-#: Bits of the filters that tasks get, whatever the size of the benchmark:
-#: two filters of 512 KiB.
-FILTER_BITS = 1 << 22
+#: The filters that tasks get have so many bits for each entry, of which they
+#: test so many, but at most 32 MiB.  A larger benchmark lets more documents
+#: through to the exact comparison and changes no result.
+ENTRY_BITS, PROBES, MOST_BITS = 32, 8, 1 << 28
 
-ITEMS = "item_id long, n long, level int, shingles array<long>, keys array<long>"
+ITEMS = "item_id long, n long, words long, level int, shingles array<long>, keys array<long>"
 HITS = "doc_id long, text_hash long, keys array<long>, shingles array<long>"
 
 _random = np.random.default_rng(11)
@@ -63,34 +64,53 @@ def describe_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for row, hashes, bounds in shingle_slices(batch.column("text")):
             for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
                 if b > a:
-                    own = np.unique(hashes[a:b])
+                    own, words = np.unique(hashes[a:b]), word_count(texts[row + i])
                     if len(own) <= WHOLE:
-                        level, keys = -min(word_count(texts[row + i]), WORDS), own[:1]
+                        level, keys = -min(words, WORDS), own[:1]
                     else:
                         level = max(0, int(np.ceil(np.log2((b - a) / SMALLEST))))
                         keys = search_keys(least(own, np.array([0])), level)[:, 0]
-                    rows.append({"item_id": ids[row + i], "n": len(own), "level": level,
+                    rows.append({"item_id": ids[row + i], "n": len(own), "words": words, "level": level,
                                  "shingles": own.view(np.int64), "keys": keys.view(np.int64)})
         yield pa.RecordBatch.from_pylist(rows, pa.schema([
-            ("item_id", pa.int64()), ("n", pa.int64()), ("level", pa.int32()),
+            ("item_id", pa.int64()), ("n", pa.int64()), ("words", pa.int64()), ("level", pa.int32()),
             ("shingles", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))]))
 
 
 def bit_filter(numbers: DataFrame) -> np.ndarray:
-    """A table of ``FILTER_BITS`` flags, set for every value of column ``number``."""
-    place = F.pmod("number", F.lit(FILTER_BITS)) + 1  # bitmap buckets of 32768 places count from 1
-    parts = numbers.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+    """Bits, eight to a byte, that are set at ``PROBES`` places for every value of column ``number``."""
+    bits = 1 << 16
+    while bits < min(ENTRY_BITS * numbers.count(), MOST_BITS):
+        bits *= 2
+    start, step = F.col("number").bitwiseAND(F.lit(bits - 1)), F.shiftrightunsigned("number", 32).bitwiseOR(F.lit(1))
+    # Bitmap buckets of 32768 places count from 1.
+    places = F.array(*((start + i * step).bitwiseAND(F.lit(bits - 1)) + 1 for i in range(PROBES)))
+    place = numbers.select(F.explode(places).alias("place"))
+    parts = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
-    flags = np.zeros((FILTER_BITS >> 15, 1 << 15), bool)
-    for part, bits in parts:
-        flags[part - 1] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
-    return flags.ravel()
+    filled = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for part, data in parts:
+        filled[part - 1] = np.frombuffer(data, np.uint8)
+    return filled.ravel()
+
+
+def among(numbers: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which numbers a filter may hold; each probe looks only at what the one before left."""
+    flat = numbers.ravel()
+    left, mask = np.arange(len(flat)), np.uint64(8 * len(bits) - 1)
+    for i in range(PROBES):
+        here = flat[left]
+        place = (here + np.uint64(i) * ((here >> np.uint64(32)) | np.uint64(1))) & mask
+        left = left[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+    found = np.zeros(len(flat), bool)
+    found[left] = True
+    return found.reshape(numbers.shape)
 
 
 def window_search(levels: list[int], fewest: int, wanted_keys: np.ndarray, wanted_shingles: np.ndarray) -> Callable:
     """A function for mapInArrow: documents with windows that may hold an item.
 
-    The filters come as packed bits.  Returns the search keys found and the
+    Returns the search keys found and the
     document's shingles that may belong to an item, if they would do for an item
     of ``fewest`` shingles.
     """
@@ -98,15 +118,13 @@ def window_search(levels: list[int], fewest: int, wanted_keys: np.ndarray, wante
     shorter = sorted(-level for level in levels if -WORDS < level < 0)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mask = np.uint64(FILTER_BITS - 1)
-        keys, shingles = (np.unpackbits(x).view(bool) for x in (wanted_keys, wanted_shingles))
         for batch in batches:
             for slices in zip(*(shingle_slices(batch.column("text"), size) for size in [WORDS, *shorter])):
                 row, hashes, bounds = slices[0]
                 found: dict[int, list] = {}
                 singles: dict[int, list] = {}
                 for _, single, limits in slices if whole else slices[1:]:
-                    near = np.flatnonzero(keys[single & mask] & shingles[single & mask])
+                    near = np.flatnonzero(among(single, wanted_keys))
                     owners = np.searchsorted(limits, near, "right") - 1
                     for i, value in set(zip(owners.tolist(), single[near].tolist())):
                         found.setdefault(i, []).append(value)
@@ -126,7 +144,7 @@ def window_search(levels: list[int], fewest: int, wanted_keys: np.ndarray, wante
                         same = owner[1:] == owner[:-1]
                         windows[:, :-1] = np.where(same, np.minimum(values[:, :-1], values[:, 1:]), values[:, :-1])
                         windows = search_keys(windows, level)
-                        for k, at in zip(*np.nonzero(keys[windows & mask])):
+                        for k, at in zip(*np.nonzero(among(windows, wanted_keys))):
                             found.setdefault(int(docs[owner[at]]), []).append(windows[k, at])
                     if level >= max(levels, default=0):
                         break
@@ -135,7 +153,7 @@ def window_search(levels: list[int], fewest: int, wanted_keys: np.ndarray, wante
                     values, owner, place = np.minimum.reduceat(values, even, 1), owner[even], place[even] // 2
                 own = {i: np.unique(np.append(hashes[bounds[i]:bounds[i + 1]], np.array(singles.get(i, []), np.uint64)))
                        for i in sorted(found)}
-                own = {i: h[shingles[h & mask]] for i, h in own.items()}
+                own = {i: h[among(h, wanted_shingles)] for i, h in own.items()}
                 at = [i for i, h in own.items() if 100 * len(h) >= CONTAINED * fewest]
                 if at:
                     yield pa.RecordBatch.from_arrays([
@@ -151,32 +169,36 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (doc_id, text) that hold items of ``benchmark`` (item_id, text).
 
     Returns a row for each document and item with doc_id, text_hash, item_id,
-    shared (shingles of the item in the document), n (all of the item's) and
-    containment.  Null and empty texts hold nothing and are found nowhere; an
+    shared (shingles of the item in the document), n (all of the item's), words
+    (of the item) and containment.  Null and empty texts hold nothing and are found nowhere; an
     item of less than five words is one shingle of that length.
     """
     items = stored(benchmark.select("item_id", "text").mapInArrow(describe_items, ITEMS), "benchmark-items")
     levels = items.groupBy("level").agg(F.min("n").alias("fewest")).collect()
     fewest = min((r["fewest"] for r in levels), default=0)
-    filters = [np.packbits(bit_filter(items.select(F.explode(c).alias("number")))) for c in ("keys", "shingles")]
+    filters = [bit_filter(items.select(F.explode(c).alias("number"))) for c in ("keys", "shingles")]
     hits = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
                   .mapInArrow(window_search([r["level"] for r in levels], fewest, *filters), HITS), "benchmark-hits")
     named = items.select("item_id", F.xxhash64("shingles").alias("item"), F.explode("keys").alias("key"))
     candidates = hits.select("doc_id", "text_hash", F.explode("keys").alias("key")).join(named, "key").select(
         F.struct("doc_id", "text_hash").alias("doc"), F.struct("item_id", "item").alias("item")).distinct()
-    sets = items.select(F.struct("item_id", F.xxhash64("shingles").alias("item")).alias("item"), "n",
+    sets = items.select(F.struct("item_id", F.xxhash64("shingles").alias("item")).alias("item"), "n", "words",
                         F.col("shingles").alias("item_shingles")).dropDuplicates(["item"])
     found = hits.select(F.struct("doc_id", "text_hash").alias("doc"), "shingles").dropDuplicates(["doc"])
     return (candidates.join(sets, "item").join(found, "doc")
             .withColumn("shared", F.size(F.array_intersect("shingles", "item_shingles")).cast("long"))
             .where(100 * F.col("shared") >= CONTAINED * F.col("n"))
-            .select("doc.doc_id", "doc.text_hash", "item.item_id", "shared", "n",
+            .select("doc.doc_id", "doc.text_hash", "item.item_id", "shared", "n", "words",
                     (F.col("shared") / F.col("n")).alias("containment")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, ...) that hold no item of ``benchmark``."""
-    leaking = stored(leaks(docs, benchmark).select(F.struct("doc_id", "text_hash").alias("document")).distinct(),
+    """The rows of ``docs`` (doc_id, text, ...) that hold no item of ``benchmark``.
+
+    Items of fewer than five words, such as a name that answers a question,
+    occur in many texts by chance and cost no document its place.
+    """
+    leaking = stored(leaks(docs, benchmark).where(F.col("words") >= WORDS).select(F.struct("doc_id", "text_hash").alias("document")).distinct(),
                      "benchmark-leaks")
     return with_key(docs).join(leaking, "document", "left_anti").select("row.*")
 

@@ -115,6 +115,21 @@ def test_leaks(spark, texts):
     assert {(206, 1), (206, 2), (206, None), (203, 6)} <= expected
 
 
+def test_filter_lets_few_others_through(spark):
+    numbers = np.random.default_rng(4).integers(-(1 << 63), 1 << 63, 220_000)
+    held, others = numbers[:20_000], numbers[20_000:]
+    bits = decontaminate.bit_filter(spark.createDataFrame([(int(n),) for n in held], "number long"))
+    assert decontaminate.among(held.view(np.uint64), bits).all()
+    assert decontaminate.among(others.view(np.uint64), bits).mean() < 1e-4
+
+
+def test_single_words_cost_no_document_its_place(spark):
+    docs = frame(spark, [(1, "Paris is a city"), (2, "a question of seven words and its answer")])
+    items = spark.createDataFrame([(1, "Paris"), (2, "question of seven words and its answer")], "item_id long, text string")
+    assert decontaminate.leaks(docs, items).count() == 2
+    assert [r["doc_id"] for r in decontaminate.without_leaks(docs, items).collect()] == [1]
+
+
 def test_leaks_of_few_words(spark):
     rng = random.Random(5)
     words = [f"w{rng.randrange(10 ** 6)}" for _ in range(40_000)]
@@ -150,6 +165,31 @@ def test_templates_that_begin_alike(spark):
     assert found == {1: rows[0][1], 2: "", 3: "", 4: "", 5: ""}
 
 
+def test_lines_that_state_different_facts_stay(spark):
+    # made-up facts
+    capitals = {"Spain": "Madrid", "France": "Paris", "Italy": "Rome", "Peru": "Lima", "Kenya": "Nairobi", "Japan": "Tokyo"}
+    rows = [(i, f"The capital of {land} is the city {city}\nShe grew up in the old city of {city}\nBorn in {city}, painter")
+            for i, (land, city) in enumerate(capitals.items())]
+    rows += [(10, "She was born in London and later became a famous chemist"),
+             (11, "She was born in Vienna and later became a famous painter")]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_repeated_lines(frame(spark, rows)).collect()}
+    assert found == dict(rows)
+
+
+def test_random_lines_against_brute_force(spark):
+    """Lines of words only repeat equal lines; the first document keeps them."""
+    rng = random.Random(8)
+    line = lambda: " ".join(rng.choice(["red", "green", "blue", "tree"]) for _ in range(rng.randint(1, 5)))
+    rows = [(i, "\n".join(line() for _ in range(6))) for i in range(60)]
+    first = {}
+    for i, text in rows:
+        for part in text.split("\n"):
+            first.setdefault(part, i)
+    expected = {i: "\n".join(part for part in text.split("\n") if first[part] == i) for i, text in rows}
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_repeated_lines(frame(spark, rows)).collect()}
+    assert found == expected
+
+
 def test_lines_of_little_but_fields_repeat_only_equal_lines(spark):
     # made-up prices, dates, links, rows of numbers and paragraphs without spaces
     lines = [("$12.50", "$13.75"), ("2024-01-02", "2023-05-06"), ("http://a.example/1", "http://b.example/2"),
