@@ -26,8 +26,7 @@ PROBES, STEPS = 16, 6
 
 def word_count(text: Column) -> Column:
     """Words between white space; none in an empty or null text."""
-    words = F.size(F.split(F.trim(text), r"\s+"))
-    return F.when(F.length(F.trim(text)) > 0, words).otherwise(0).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
 def mix(sources: DataFrame, exponents: list[float], budget: float | None) -> DataFrame:
@@ -36,13 +35,13 @@ def mix(sources: DataFrame, exponents: list[float], budget: float | None) -> Dat
     ``budget`` is the number of tokens to draw; None draws the fewest with
     which every source is seen once in full.
     """
-    of = Window.partitionBy("exponent")
+    tokens = sources.agg(F.sum("tokens")).first()[0] or 1
     tried = sources.withColumn("exponent", F.explode(F.array(*map(F.lit, exponents))))
-    share = F.col("tokens") / F.sum("tokens").over(of)
-    raised = tried.withColumn("raised", F.pow(share, F.col("exponent")))
-    weighed = raised.withColumn("weight", F.col("raised") / F.sum("raised").over(of))
-    total = F.lit(float(budget)) if budget is not None else F.max(F.col("tokens") / F.col("weight")).over(of)
-    return weighed.withColumn("epochs", total * F.col("weight") / F.col("tokens")).drop("raised")
+    raised = tried.withColumn("raised", F.pow(F.col("tokens") / tokens, F.col("exponent")))
+    sums = raised.groupBy("exponent").agg(F.sum("raised").alias("sum"), F.max(F.col("tokens") / F.col("raised")).alias("most"))
+    weighed = raised.join(F.broadcast(sums), "exponent").withColumn("weight", F.col("raised") / F.col("sum"))
+    total = F.lit(float(budget)) if budget is not None else F.col("sum") * F.col("most")
+    return weighed.withColumn("epochs", total * F.col("weight") / F.col("tokens")).drop("raised", "sum", "most")
 
 
 def bisect_exponent(sources: DataFrame, max_epochs: float = MAX_EPOCHS,

@@ -40,16 +40,18 @@ def with_slots(rows: DataFrame, order: list[str], blocks: int = BLOCKS) -> DataF
     """Number the rows of each ``shard`` from 0 without a gap, as ``slot``.
 
     Rows are numbered within hashed blocks, and each block starts where the
-    ones before it end.  Equal rows get different slots in either order.
+    ones before it end.  Equal rows get different slots in either order.  A
+    column ``slot`` is replaced; other columns may have any name.
     """
-    rows = stored(rows.withColumn("block", F.pmod(F.xxhash64(*order), F.lit(blocks))), "shard-rows")
+    columns = [name for name in rows.columns if name != "slot"]
+    rows = stored(rows.select("shard", F.struct(*columns).alias("row"), F.pmod(F.xxhash64(*order), F.lit(blocks)).alias("block")),
+                  "shard-rows")
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("shard", "block").agg(F.count("*").alias("n")).select(
         "shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy("shard", "block").orderBy(*order))
+    place = F.row_number().over(Window.partitionBy("shard", "block").orderBy(*(f"row.{name}" for name in order)))
     return (rows.withColumn("place", place).join(starts, ["shard", "block"])
-            .withColumn("slot", F.col("start") + F.col("place") - 1)
-            .drop("block", "start", "place"))
+            .select("row.*", (F.col("start") + F.col("place") - 1).alias("slot")))
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
