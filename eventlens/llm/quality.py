@@ -19,11 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import read, stored
+from eventlens.session import job_folder
 
 #: Labelled documents to learn from at most, picked by a hash of their id.
 TRAINING_ROWS = 20_000
-#: The most frequent words of the training texts, if in this part of them.
-WORD_FEATURES, WORD_SHARE = 1 << 15, 0.003
+#: The most frequent words and stems of the training texts, if in so many of them.
+WORD_FEATURES, WORD_TEXTS = 1 << 15, 8
+#: Letters of a stem.  Inflected and compound words are rare one by one, above
+#: all in languages with few documents; their stems are not.
+STEM = 5
 #: The penalty leaves weights only to words that tell good from bad texts.
 PENALTY, ITERATIONS = 1e-3, 40
 #: A document stays when it is fit with at least this probability.
@@ -44,7 +48,9 @@ def with_features(docs: DataFrame) -> DataFrame:
     words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 0)
     size = F.greatest(F.length(text), F.lit(1))
     counted = docs.withColumn("words", words)
+    stems = F.transform(F.filter("words", lambda w: F.length(w) > STEM), lambda w: F.concat(F.left(w, F.lit(STEM)), F.lit("-")))
     return counted.withColumns({
+        "parts": F.array_distinct(F.concat("words", stems)),
         "letter_share": F.length(F.array_join("words", "")) / size,
         "capital_share": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) / size,
         "distinct_share": F.size(F.array_distinct("words")) / F.greatest(F.size("words"), F.lit(1)),
@@ -52,15 +58,21 @@ def with_features(docs: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> PipelineModel:
-    """A sparse linear classifier of (text, label) by word presence and the text's shape."""
+    """A sparse linear classifier of (text, label) by word presence and the text's shape.
+
+    The model is saved and loaded again: one that was just fitted still holds
+    the session, which may not be sent to tasks.
+    """
+    folder = job_folder(labelled.sparkSession, "quality-model")
     stages = [
-        CountVectorizer(vocabSize=WORD_FEATURES, minDF=WORD_SHARE, binary=True,
-                        inputCol="words", outputCol="word_vector"),
+        CountVectorizer(vocabSize=WORD_FEATURES, minDF=WORD_TEXTS, binary=True,
+                        inputCol="parts", outputCol="word_vector"),
         VectorAssembler(inputCols=["word_vector", "letter_share", "capital_share", "distinct_share"],
                         outputCol="features"),
         LogisticRegression(labelCol="label", maxIter=ITERATIONS, regParam=PENALTY, elasticNetParam=1.0),
     ]
-    return Pipeline(stages=stages).fit(with_features(labelled))
+    Pipeline(stages=stages).fit(with_features(labelled)).save(folder)
+    return PipelineModel.load(folder)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
@@ -68,7 +80,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     label = ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double")
     picked = labels.select("doc_id", label.alias("label")).dropna().dropDuplicates(["doc_id"]).orderBy(
         F.xxhash64("doc_id")).limit(rows)
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label").coalesce(4)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label").repartition(4)
 
 
 def log_odds(p: Column) -> Column:

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -14,16 +15,24 @@ from eventlens.llm.common import read
 
 
 def test_quality_on_held_out_documents(spark):
+    """Also in a session where a metric was observed before, and for toxic texts of each language."""
+    metric = Observation()
+    spark.range(5).observe(metric, F.count("*").alias("rows")).collect()
+    assert metric.get["rows"] == 5
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs = read(spark, tables, "documents", "doc_id", "text", "source", "lang")
     labels = read(spark, tables, "labels", "doc_id", "quality", "toxic")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    judged = quality.judge(docs, labels.where(~held_out)).select("row.doc_id", "kept").join(labels.where(held_out), "doc_id")
-    right = judged.select((F.col("kept") == ((F.col("quality") == 1) & (F.col("toxic") == 0))).alias("right"),
-                          "quality", "toxic")
-    by_kind = {(r["quality"], r["toxic"]): r["share"] for r in right.groupBy("quality", "toxic").agg(
-        F.avg(F.col("right").cast("int")).alias("share")).collect()}
-    assert by_kind[1, 0] > 0.97 and by_kind[0, 0] > 0.9 and by_kind[1, 1] > 0.7
+    judged = quality.judge(docs, labels.where(~held_out)).select("row.doc_id", "row.lang", "kept").join(
+        labels.where(held_out), "doc_id")
+    rows = judged.withColumn("right", F.col("kept") == ((F.col("quality") == 1) & (F.col("toxic") == 0))).collect()
+    share = lambda of: sum(r["right"] for r in of) / len(of)
+    assert share([r for r in rows if (r["quality"], r["toxic"]) == (1, 0)]) > 0.97
+    assert share([r for r in rows if (r["quality"], r["toxic"]) == (0, 0)]) > 0.9
+    assert share([r for r in rows if r["toxic"]]) > 0.8
+    # There are too few toxic Spanish labels to learn from, or to test by.
+    toxic = {lang: share([r for r in rows if r["toxic"] and r["lang"] == lang]) for lang in ("en", "de", "fr")}
+    assert min(toxic.values()) > 0.7, toxic
 
 
 def test_quality_without_labels_keeps_texts_with_words(spark):
@@ -144,3 +153,18 @@ def test_pipeline_stages_keep_the_columns(spark, odd_dir):
     result = corpus_pipeline.run(spark, odd_dir)
     assert result.columns == [*docs.columns, "shard"]
     assert 0 < result.select("doc_id").distinct().count() < docs.count()
+
+
+@pytest.mark.parametrize("text, words", [("a b", 2), ("a b\n", 2), ("\n\ta b", 2), ("\n", 0), ("", 0), (None, 0)])
+def test_words_beside_line_breaks(spark, text, words):
+    frame = spark.createDataFrame([(text,)], "text string")
+    assert frame.select(mixing.word_count(F.col("text"))).first()[0] == words
+
+
+def test_slots_with_any_other_columns(spark):
+    rows = [(i, i % 3, f"s{i}", i, -i) for i in range(50)]
+    frame = spark.createDataFrame(rows, "doc_id long, shard int, start string, block int, place int")
+    found = sharding.with_slots(frame, ["doc_id"]).collect()
+    assert sorted((r["doc_id"], r["shard"], r["start"], r["block"], r["place"]) for r in found) == rows
+    for shard in range(3):
+        assert sorted(r["slot"] for r in found if r["shard"] == shard) == list(range(sum(r[1] == shard for r in rows)))
