@@ -13,8 +13,8 @@ import numpy as np
 
 #: A pair's key: this many low bits for the word, the others for the word before it.
 WORD_BITS = 36
-#: Steps for each doubling of a count; a code of 0 stands for a pair that never occurs.
-STEPS = 1024
+#: Steps for each doubling of a count, in a byte; a code of 0 stands for a pair that never occurs.
+STEPS = 7
 
 
 def select_in_word(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -115,7 +115,7 @@ class Pairs:
 
     def __init__(self, arrays: Iterator[np.ndarray]):
         self.contexts, self.pointers, self.successors = Sequence(arrays), Sequence(arrays), Sequence(arrays)
-        self.codes = next(arrays).view(np.uint16)
+        self.codes = next(arrays)
 
     @staticmethod
     def pack(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -124,12 +124,12 @@ class Pairs:
         ends = np.append(starts, len(keys))[1:]
         lengths = word[ends - 1] + np.uint64(1)
         raised = word + np.repeat(np.cumsum(lengths) - lengths, ends - starts)
-        codes = 1 + np.floor(STEPS * np.log2(counts)).astype(np.uint16)
+        codes = np.minimum(1 + np.floor(STEPS * np.log2(counts) + 1e-9), 255).astype(np.uint8)
         return [*Sequence.pack(context[starts]), *Sequence.pack(np.append(starts, len(keys)).astype(np.uint64)),
                 *Sequence.pack(raised), codes]
 
     def values(self, keys: np.ndarray) -> np.ndarray:
-        codes = np.zeros(len(keys), np.uint16)
+        codes = np.zeros(len(keys), np.uint8)
         context = self.contexts.find(keys >> np.uint64(WORD_BITS))
         known = np.flatnonzero(context >= 0)
         start = self.pointers[context[known]].astype(np.int64)
@@ -144,7 +144,7 @@ class Pairs:
 
 
 def frequencies(codes: np.ndarray) -> np.ndarray:
-    """The counts that codes stand for, a little below the true ones."""
+    """The counts that codes stand for: at most the true ones, and at least nine tenths of them."""
     return np.where(codes > 0, np.exp2((codes.astype(float) - 1) / STEPS), 0.0)
 
 

@@ -28,6 +28,7 @@ from eventlens.session import job_folder
 BLOCK_TOKENS, SHARD_BYTES = 3_000_000, 24 << 20
 #: How many occurrences of a word the estimate without the word before it counts for.
 PRIOR = 500.0
+CODEC = pa.Codec("zstd", compression_level=1)
 LEVELS = {1: elias_fano.Words, 2: elias_fano.Pairs}
 
 #: The end of a text is a token; its start only stands before the first one.
@@ -35,7 +36,7 @@ END, START = np.uint64(0x5DEECE66D1234567), np.uint64(0x2545F4914F6CDD1D)
 BLOCK = pa.schema([("doc_id", pa.list_(pa.int64())), ("learned", pa.list_(pa.bool_())),
                    ("sizes", pa.list_(pa.int64())), ("tokens", pa.list_(pa.uint32())),
                    ("words", pa.list_(pa.uint64()))])
-ASKED = "level int, shard long, block string, keys binary, counts binary"
+ASKED = "level int, shard long, block string, size long, keys binary"
 ANSWERS = "level int, shard long, block string, found binary, tokens long, words long"
 SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -57,6 +58,18 @@ def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.
     return order, here, np.append(starts, len(keys))
 
 
+def packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending keys as their differences, and their counts; equal bytes lie side by side."""
+    steps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    return CODEC.compress(steps.tobytes() + counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(),
+                          asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(CODEC.decompress(data, 12 * size), np.uint8).reshape(12, size)
+    return np.cumsum(planes[:8].T.copy().view(np.uint64).ravel()), planes[8:].T.copy().view(np.uint32).ravel()
+
+
 def write_block(store: fs.FileSystem, path: str, columns: list) -> None:
     """Keep a block; a repeated task replaces its file by an equal one."""
     lists = [pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), pa.array(column).cast(kind.type.value_type))
@@ -88,14 +101,13 @@ def block_taker(folder: str, shards: int, block_tokens: int):
             taught = np.repeat(learned, sizes)
             pairs, places = np.unique(pair_keys(tokens, sizes, words), return_inverse=True)
             for level, keys, at in ((1, words, tokens), (2, pairs, places)):
-                counts = np.bincount(at[taught], minlength=len(keys)).astype(np.uint32)
+                counts = np.bincount(at[taught], minlength=len(keys))
                 order, here, starts = by_shard(keys, shards)
                 parts = [order[a:b] for a, b in zip(starts[:-1], starts[1:])]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([level] * len(here), pa.int32()), pa.array(here), pa.array([name] * len(here)),
-                    pa.array([keys[part].tobytes() for part in parts], pa.binary()),
-                    pa.array([counts[part].tobytes() for part in parts], pa.binary())],
-                    names=["level", "shard", "block", "keys", "counts"])
+                    pa.array(np.diff(starts)), pa.array([packed(keys[part], counts[part]) for part in parts], pa.binary())],
+                    names=["level", "shard", "block", "size", "keys"])
 
         ids, learned, sizes, hashes, taken = [], [], [], [], 0
         for batch in batches:
@@ -118,8 +130,7 @@ def shard_answerer(folder: str):
     """A function for applyInArrow: build one shard of a level and answer every block from it."""
     def answer(key: tuple, asked: pa.Table) -> pa.Table:
         level, shard = key[0].as_py(), key[1].as_py()
-        keys = [np.frombuffer(part.as_buffer(), np.uint64) for part in asked.column("keys")]
-        counts = [np.frombuffer(part.as_buffer(), np.uint32) for part in asked.column("counts")]
+        keys, counts = zip(*map(unpacked, asked.column("keys").to_pylist(), asked.column("size").to_pylist()))
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(at, np.concatenate(counts)).astype(np.int64)
         del at
@@ -169,7 +180,7 @@ def block_scorer(folder: str, shards: int, train_tokens: int, train_words: int):
         alone = (counts + 0.5) / total
         starts = np.cumsum(sizes) - sizes
         pairs, at = np.unique(pair_keys(tokens, sizes, words), return_inverse=True)
-        together = elias_fano.frequencies(gathered(answers, 2, pairs, shards, np.uint16))[at]
+        together = elias_fano.frequencies(gathered(answers, 2, pairs, shards, np.uint8))[at]
         before = np.append(0, counts[tokens[:-1]])
         before[starts] = counts[np.searchsorted(words, END)]
         after = (together + PRIOR * alone[tokens]) / (before + PRIOR)
@@ -197,7 +208,9 @@ def score_texts(docs: DataFrame, learned: Column, block_tokens: int = BLOCK_TOKE
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.coalesce(learned, F.lit(False)).alias("learned"))
     shards = 1 + (docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // SHARD_BYTES
-    answers = stored(rows.mapInArrow(block_taker(folder, shards, block_tokens), ASKED).groupBy("level", "shard").applyInArrow(
+    asked = rows.mapInArrow(block_taker(folder, shards, block_tokens), ASKED)
+    # As many partitions as shards, so that a task's share stays the same as the corpus grows.
+    answers = stored(asked.repartition(int(2 * shards), "level", "shard").groupBy("level", "shard").applyInArrow(
         shard_answerer(folder), ANSWERS), "language-model-answers")
     tokens, words = answers.agg(F.sum("tokens"), F.sum("words")).first()
     return answers.select("block", "level", "shard", "found").groupBy("block").applyInArrow(
