@@ -33,7 +33,8 @@ PERMUTATIONS, BAND = 120, 5
 #: 64-bit words of a set's parity bits, which bound how much two sets share.
 PARITY_WORDS = 32
 
-SIGNED = "doc_id long, text_hash long, n_shingles long, set_id long, shingles binary, bands array<long>"
+SIGNED = "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"
+SETS = "set_id long, n long, shingles binary"
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -65,28 +66,44 @@ def band_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return keys.T
 
 
+def set_ids(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One number for each set of shingles flat[starts[i]:starts[i + 1]], the same in any order."""
+    sizes = np.diff(starts).astype(np.uint64)
+    return mixed(np.add.reduceat(mixed(flat), starts[:-1]) + sizes).view(np.int64)
+
+
+def distinct_shingles(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """(first row, sets, all shingles mixed, where each set begins); the last two leave out empty sets."""
+    for row, hashes, bounds in shingle_slices(texts):
+        sets = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
+        sizes = [len(s) for s in sets if len(s)]
+        yield row, sets, mixed(np.concatenate(sets)), np.cumsum([0, *sizes])
+
+
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingle set and bucket keys for (doc_id, text_hash, text)."""
+    """Size, id and bucket keys of the shingle sets for (doc_id, text_hash, text)."""
     for batch in batches:
-        for row, hashes, bounds in shingle_slices(batch.column("text")):
-            sets = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
-            sizes = np.array([len(s) for s in sets])
-            full = np.flatnonzero(sizes)
+        for row, sets, flat, starts in distinct_shingles(batch.column("text")):
             bands: list = [None] * len(sets)
             ids: list = [None] * len(sets)
-            if len(full):
-                flat = mixed(np.concatenate(sets))
-                starts = np.concatenate([[0], np.cumsum(sizes[full])])
-                keys = band_keys(flat, starts).view(np.int64)
-                sums = mixed(np.add.reduceat(mixed(flat), starts[:-1]) + sizes[full].astype(np.uint64)).view(np.int64)
-                for i, at in enumerate(full):
+            if len(flat):
+                keys, sums = band_keys(flat, starts).view(np.int64), set_ids(flat, starts)
+                for i, at in enumerate(i for i, s in enumerate(sets) if len(s)):
                     bands[at], ids[at] = keys[i], int(sums[i])
             here = batch.slice(row, len(sets))
             yield pa.RecordBatch.from_arrays([
-                here.column("doc_id"), here.column("text_hash"), pa.array(sizes, pa.int64()),
-                pa.array(ids, pa.int64()), pa.array([packed(s) for s in sets], pa.binary()),
-                pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "text_hash", "n_shingles", "set_id", "shingles", "bands"])
+                here.column("doc_id"), here.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "bands"])
+
+
+def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle sets of texts that have words."""
+    for batch in batches:
+        for _, sets, flat, starts in distinct_shingles(batch.column("text")):
+            yield pa.RecordBatch.from_arrays([
+                pa.array(set_ids(flat, starts)), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(map(packed, sets), pa.binary())], names=["set_id", "n", "shingles"])
 
 
 @F.pandas_udf(T.LongType())
@@ -191,8 +208,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
                     .mapInArrow(sign, SIGNED), "near-signatures")
     full = signed.where("n_shingles > 0")
     members = buckets(full.select("set_id", "bands").dropDuplicates(["set_id"]))
-    sets = stored(full.join(members.select("set_id").distinct(), "set_id", "left_semi").select(
-        "set_id", F.col("n_shingles").alias("n"), "shingles").dropDuplicates(["set_id"]), "near-sets")
+    # Only sets that share a bucket are made in full, each from one of its documents.
+    heads = stored(full.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("document")).select("document"), "near-heads")
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), "text")
+    # The list of heads grows with the documents, so no task gets a copy of it.
+    sets = stored(texts.join(heads.hint("merge"), "document").dropDuplicates(["document"]).select("text").mapInArrow(
+        full_sets, SETS), "near-sets")
     links = stored(compare(members.where("set_id <> hub").select(
         F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), sets), "near-links")
     near_hubs = connected_components(links).select(F.col("node").alias("set_id"), "component")
@@ -217,12 +239,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, ...) with one row left of each group."""
-    kept = stored(near_copies(docs).where("first").groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
-        F.count("*").alias("copies")), "near-kept")
-    rows = with_key(docs).join(kept, "document")
-    once = rows.where("copies = 1").select("row.*")
-    repeated = rows.where("copies > 1").groupBy("document").agg(F.first("row").alias("row"))
-    return once.unionByName(repeated.select("row.*"))
+    groups = near_copies(docs).groupBy(F.struct("doc_id", "text_hash").alias("document"))
+    # Most rows are alone and stay; only the others are looked up.
+    marked = stored(groups.agg(F.count("*").alias("copies"), F.max("first").alias("first")).where(
+        "not first or copies > 1").select("document", "first"), "near-marked")
+    rows = with_key(docs).join(marked, "document", "left")
+    repeated = rows.where("first").groupBy("document").agg(F.first("row").alias("row"))
+    return rows.where("first is null").select("row.*").unionByName(repeated.select("row.*"))
 
 
 def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
