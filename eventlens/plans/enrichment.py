@@ -61,11 +61,6 @@ SELECT CAST(snapshot_ts AS TIMESTAMP) AS snapshot_ts, code, country FROM ({_ENTR
 """
 
 
-def dictionary_change_detection(spark: SparkSession, folder: str) -> DataFrame:
-    changed = dct.changed_versions(dct.version_digests(country_dict(spark, folder)))
-    return changed.select("snapshot_ts", "line_count")
-
-
 DICTIONARY_CHANGE_DETECTION_SQL = """
 WITH v AS (
   SELECT snapshot_ts, string_agg(line, chr(10) ORDER BY line_no) AS content,
@@ -230,10 +225,6 @@ def published_records(enriched: DataFrame) -> DataFrame:
                            F.col("code").alias("key"), F.col("country").alias("value"))
 
 
-def enriched_codes_publish(spark: SparkSession, folder: str) -> DataFrame:
-    return published_records(country_code_lookup(spark, folder))
-
-
 ENRICHED_CODES_PUBLISH_SQL = f"""
 SELECT msg_partition AS source_partition, msg_offset AS source_offset, code AS key,
        country AS value

@@ -18,15 +18,23 @@ from eventlens.plans.marketing import app_marketing
 LOGIN, MARKETING = 1, 2
 
 
+def login_events(logins: DataFrame, *columns: str) -> DataFrame:
+    """Login rows as (user_id, t in epoch ms, value, channel) and further ``columns``."""
+    return logins.where(F.col("ts_s").isNotNull()).select(
+        "user_id", (F.col("ts_s") * 1000).alias("t"), F.col("login_state").alias("value"),
+        F.lit(None).cast("string").alias("channel"), *columns)
+
+
+def marketing_events(marketing: DataFrame, *columns: str) -> DataFrame:
+    """Marketing rows in the same form."""
+    return marketing.where(F.col("ts_ms").isNotNull()).select(
+        "user_id", F.col("ts_ms").alias("t"), F.col("behavior").alias("value"), "channel", *columns)
+
+
 def merged_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Login rows (source 1) and marketing rows (source 2) in epoch ms."""
-    logins = login_log(spark, folder).where(F.col("ts_s").isNotNull()).select(
-        "user_id", (F.col("ts_s") * 1000).alias("t"), F.lit(LOGIN).alias("source"),
-        F.col("login_state").alias("value"), F.lit(None).cast("string").alias("channel"))
-    marketing = app_marketing(spark, folder).where(F.col("ts_ms").isNotNull()).select(
-        "user_id", F.col("ts_ms").alias("t"), F.lit(MARKETING).alias("source"),
-        F.col("behavior").alias("value"), "channel")
-    return logins.unionByName(marketing)
+    return login_events(login_log(spark, folder)).withColumn("source", F.lit(LOGIN)).unionByName(
+        marketing_events(app_marketing(spark, folder)).withColumn("source", F.lit(MARKETING)))
 
 
 def sessionized(spark: SparkSession, folder: str, gap_ms: int) -> DataFrame:
@@ -35,9 +43,12 @@ def sessionized(spark: SparkSession, folder: str, gap_ms: int) -> DataFrame:
 
 
 def login_session_flush(spark: SparkSession, folder: str, gap_ms: int = 3000) -> DataFrame:
-    """One row per session after a pause of more than ``gap_ms``: the values
-    of both feeds joined by tabs in time, source, value order."""
-    feed = sessionized(spark, folder, gap_ms)
+    """One row per session after a pause of more than ``gap_ms``."""
+    return merged_sessions(sessionized(spark, folder, gap_ms))
+
+
+def merged_sessions(feed: DataFrame) -> DataFrame:
+    """The values of each session of both feeds, joined by tabs in time, source, value order."""
     ordered = F.array_sort(F.collect_list(F.struct(
         "t", "source", F.coalesce("value", F.lit("")).alias("value"))))
     out = feed.groupBy("user_id", "session_start").agg(
@@ -72,8 +83,11 @@ FROM ({_session_sql(3000)}) GROUP BY user_id, s
 
 def login_marketing_session_join(spark: SparkSession, folder: str,
                                  gap_ms: int = 10_000) -> DataFrame:
+    return session_pairs(sessionized(spark, folder, gap_ms))
+
+
+def session_pairs(feed: DataFrame) -> DataFrame:
     """Every (login, marketing) pair of one user inside one shared session."""
-    feed = sessionized(spark, folder, gap_ms)
     logins = feed.where(F.col("source") == LOGIN).select(
         "user_id", "session_start", F.col("t").alias("_lt"), F.col("value").alias("login_state"))
     marketing = feed.where(F.col("source") == MARKETING).select(
@@ -97,9 +111,12 @@ WHERE l.source = 1 AND m.source = 2
 
 def login_marketing_session_cogroup(spark: SparkSession, folder: str,
                                     gap_ms: int = 10_000) -> DataFrame:
+    return session_lists(sessionized(spark, folder, gap_ms))
+
+
+def session_lists(feed: DataFrame) -> DataFrame:
     """Per user and session, the login states and marketing behaviours seen
     (in time, then value order); either list may be empty."""
-    feed = sessionized(spark, folder, gap_ms)
 
     def side(source: int):
         items = F.collect_list(F.when(F.col("source") == source,

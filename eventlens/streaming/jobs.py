@@ -15,14 +15,12 @@ reaches the output.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.plans.enrichment import CODE_TOPIC, as_of_lookup
 from eventlens.plans.orders import RECON_COLUMNS
@@ -30,91 +28,10 @@ from eventlens.plans.positions import records_from_positions
 from eventlens.plans.topics import click_user
 from eventlens.session import job_folder, use_utc
 from eventlens.sources import dictionary as dct
-from eventlens.sources.tables import SCHEMAS, read_table, table_path
-
-END_MARKER = "end_marker"
-BATCH_ID = "batch_id"
-
-
-# ---------------------------------------------------------------- plumbing
-
-
-def read_stream(spark: SparkSession, paths: Sequence[str], table: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Union of file streams of one table with its declared schema.
-
-    An optional ``end_marker`` boolean column is kept (false when absent).
-    """
-    schema = T.StructType(SCHEMAS[table].fields + [T.StructField(END_MARKER, T.BooleanType())])
-    streams = []
-    for path in paths:
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        streams.append(reader.parquet(as_glob(path)))
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out.withColumn(END_MARKER, F.coalesce(F.col(END_MARKER), F.lit(False)))
-
-
-def as_glob(path: str) -> str:
-    """A path pattern matching exactly one table, stored as a file or a folder.
-
-    File streams follow a pattern, not a single file.  Putting the last
-    character in brackets makes a pattern of any path, which matches that
-    name only and so leaves its neighbours alone.
-    """
-    path = path.rstrip("/")
-    return path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]"
-
-
-def without_markers(df: DataFrame, event_time: str) -> DataFrame:
-    """Drop end markers below a watermark without losing their effect on it.
-
-    A filter that does not mention the event-time column may be pushed
-    below the watermark, which would hide the markers from it; referring to
-    the column keeps the filter above.
-    """
-    return df.where(~F.col(END_MARKER) | F.col(event_time).isNull())
-
-
-def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to
-    ``path/batch_id=N``; a replayed batch overwrites its own folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
-    return write
-
-
-def run_until_caught_up(writer) -> None:
-    """Process everything available now, then stop (resumable later)."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType())])
-    return spark.read.schema(full).parquet(path)
-
-
-def no_state_yet(error: AnalysisException) -> bool:
-    """Whether a read failed because nothing was written so far.
-
-    Any other error must fail the batch: taking it for a first run would
-    start the state again.
-    """
-    return error.getCondition() == "PATH_NOT_FOUND"
-
-
-def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For update-mode outputs: the row of each key from its latest batch."""
-    cols = [c for c in batches.columns if c != BATCH_ID]
-    latest = batches.groupBy(*keys).agg(
-        F.max_by(F.struct(*[c for c in cols if c not in keys]), BATCH_ID).alias("_row"))
-    return latest.select(*keys, "_row.*").select(*cols)
+from eventlens.sources.tables import read_table, table_path
+from eventlens.streaming.plumbing import (BATCH_ID, END_MARKER, batch_folder_writer, latest_rows,
+                                          no_state_yet, read_batches, read_stream,
+                                          run_until_caught_up, without_markers)
 
 
 # ---------------------------------------------------------------- page views
@@ -207,91 +124,6 @@ def run_tick_windows(spark: SparkSession, sources: Sequence[str], out: str, chec
     return spark.read.schema(sums.schema).parquet(out)
 
 
-# ---------------------------------------------------------------- login alerts
-
-
-ALERT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("first_fail_ts", T.TimestampType()),
-    T.StructField("second_fail_ts", T.TimestampType()),
-])
-_ALERT_STATE = T.StructType([
-    T.StructField("last_ts", T.LongType()),
-    T.StructField("last_fail", T.BooleanType()),
-    T.StructField("buf_ts", T.ArrayType(T.LongType())),
-    T.StructField("buf_fail", T.ArrayType(T.BooleanType())),
-])
-
-
-def _adjacent_alert_processor(within_ms: int):
-    """Per user: buffer rows until the watermark passes them, then release
-    them in (time, non-failures first) order and pair neighbouring failures.
-    Only rows inside the lateness horizon are buffered."""
-
-    def process(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            last_ts, last_fail, buf_ts, buf_fail = state.get
-            buf_ts, buf_fail = list(buf_ts), list(buf_fail)
-        else:
-            last_ts, last_fail, buf_ts, buf_fail = None, False, [], []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                buf_ts.extend(int(x) for x in pdf["t_ms"])
-                buf_fail.extend(bool(x) for x in pdf["is_fail"])
-        watermark = state.getCurrentWatermarkMs()
-        ready = sorted((t, f) for t, f in zip(buf_ts, buf_fail) if t < watermark)
-        rest = [(t, f) for t, f in zip(buf_ts, buf_fail) if t >= watermark]
-        first, second = [], []
-        for t, f in ready:
-            if f and last_fail and last_ts is not None and t - last_ts <= within_ms:
-                first.append(last_ts)
-                second.append(t)
-            last_ts, last_fail = t, f
-        if rest:
-            state.update((last_ts, last_fail, [t for t, _ in rest], [f for _, f in rest]))
-            state.setTimeoutTimestamp(min(t for t, _ in rest))
-        elif last_ts is not None and watermark - last_ts > within_ms:
-            state.remove()
-        else:
-            state.update((last_ts, last_fail, [], []))
-            if last_ts is not None:
-                state.setTimeoutTimestamp(last_ts + within_ms + 1)
-        if first:
-            yield pd.DataFrame({
-                "user_id": [key[0]] * len(first),
-                "first_fail_ts": pd.to_datetime(first, unit="ms", utc=True),
-                "second_fail_ts": pd.to_datetime(second, unit="ms", utc=True)})
-
-    return process
-
-
-def adjacent_failure_alerts(logins: DataFrame, within_s: int = 2,
-                            lateness: str = "1 hour") -> DataFrame:
-    """Alerts for neighbouring failed logins of a user at most ``within_s``
-    apart, from a login stream with rows up to ``lateness`` late."""
-    rows = (logins.where(F.col("ts_s").isNotNull())
-            .select("user_id", END_MARKER, (F.col("ts_s") * 1000).alias("t_ms"),
-                    F.coalesce(F.col("login_state") == "fail", F.lit(False)).alias("is_fail"),
-                    F.timestamp_seconds("ts_s").alias("event_time"))
-            .withWatermark("event_time", lateness))
-    alerts = without_markers(rows, "event_time").groupBy("user_id").applyInPandasWithState(
-        _adjacent_alert_processor(within_s * 1000), ALERT_SCHEMA, _ALERT_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return alerts
-
-
-def run_login_alerts(spark: SparkSession, sources: Sequence[str], out: str,
-                     checkpoint: str) -> DataFrame:
-    use_utc(spark)
-    logins = read_stream(spark, sources, "login_log")
-    # End markers only move event time forward; they are filtered after the
-    # watermark is assigned, so they still close the buffers of all users.
-    alerts = adjacent_failure_alerts(logins)
-    run_until_caught_up(alerts.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", checkpoint).option("path", out))
-    return spark.read.schema(ALERT_SCHEMA).parquet(out)
-
-
 # ---------------------------------------------------------------- reconciliation
 
 
@@ -438,6 +270,11 @@ def run_dictionary_watch(spark: SparkSession, sources: Sequence[str], run: str,
             .select("snapshot_ts", "line_count"))
 
 
+def dictionary_change_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return run_dictionary_watch(spark, [table_path(folder, "country_dict")],
+                                job_folder(spark, "dictionary_change_detection"))
+
+
 def dictionary_entries(spark: SparkSession, state: str) -> DataFrame:
     """Entries of every recorded version (repeated versions share content)."""
     versions = read_batches(spark, f"{state}/versions", VERSION_SCHEMA).select(
@@ -446,9 +283,9 @@ def dictionary_entries(spark: SparkSession, state: str) -> DataFrame:
     return versions.join(entries, "content_ts").select("snapshot_ts", "code", "country")
 
 
-def code_lookup_writer(spark: SparkSession, state: str, out: str):
+def code_lookup_writer(spark: SparkSession, state: str, out: str, ttl: str | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        enriched = as_of_lookup(batch, dictionary_entries(spark, state))
+        enriched = as_of_lookup(batch, dictionary_entries(spark, state), ttl)
         (enriched.select("msg_partition", "msg_offset", "msg_ts", "code", "country",
                          "dict_version")
          .write.mode("overwrite").parquet(f"{out}/{BATCH_ID}={batch_id}"))
@@ -466,9 +303,12 @@ ENRICHED_SCHEMA = T.StructType([
 
 
 def run_code_enrichment(spark: SparkSession, dict_sources: Sequence[str],
-                        message_sources: Sequence[str], run: str) -> DataFrame:
+                        message_sources: Sequence[str], run: str, ttl: str | None = None) -> DataFrame:
     """Watch the dictionary folder for new versions, then enrich the code
-    topic stream against the versions seen so far (as-of message time)."""
+    topic stream against the versions seen so far (as-of message time).
+
+    With ``ttl`` an entry serves messages only for that long after the version
+    that wrote it."""
     use_utc(spark)
     state = f"{run}/dictionary"
     dict_stream = read_stream(spark, dict_sources, "country_dict")
@@ -478,7 +318,7 @@ def run_code_enrichment(spark: SparkSession, dict_sources: Sequence[str],
                 .where(~F.col(END_MARKER) & (F.col("topic") == CODE_TOPIC))
                 .select("msg_partition", "msg_offset", "msg_ts", F.col("value").alias("code")))
     run_until_caught_up(messages.writeStream.option("checkpointLocation", f"{run}/msg_ckpt")
-                        .foreachBatch(code_lookup_writer(spark, state, f"{run}/out")))
+                        .foreachBatch(code_lookup_writer(spark, state, f"{run}/out", ttl)))
     return read_batches(spark, f"{run}/out", ENRICHED_SCHEMA).drop(BATCH_ID)
 
 
@@ -488,6 +328,12 @@ def country_code_stream_enrichment(spark: SparkSession, folder: str) -> DataFram
                                [table_path(folder, "queue_messages")], run)
 
 
+def country_code_expiring_stream(spark: SparkSession, folder: str, ttl: str = "3 days") -> DataFrame:
+    run = job_folder(spark, "country_code_expiring_stream")
+    return run_code_enrichment(spark, [table_path(folder, "country_dict")],
+                               [table_path(folder, "queue_messages")], run, ttl).drop("msg_ts")
+
+
 # ---------------------------------------------------------------- topic ingest
 
 
@@ -503,85 +349,11 @@ def run_topic_ingest(spark: SparkSession, sources: Sequence[str], positions: Dat
     return spark.read.schema(records.schema).parquet(out)
 
 
-# ---------------------------------------------------------------- line counts
-
-
-LINE_COUNT_STATE = T.StructType([
-    T.StructField("line", T.StringType()),
-    T.StructField("line_count", T.LongType()),
-])
-
-
-def line_count_writer(spark: SparkSession, state: str, out: str, zone: str = "Asia/Shanghai"):
-    """``foreachBatch`` function continuing per-line running counts.
-
-    Counts so far are kept as a table of (line, count) rows per batch; the
-    latest row of each line is its count.  A batch numbers its rows per line
-    in (message time, partition, offset) order with a bucketed running count,
-    adds the count so far, writes the rows under a batch folder partitioned
-    by year / month_day / hour (a replayed batch replaces its own folder) and
-    records the new counts of the lines it touched.
-    """
-    from eventlens.functions.text import before_first_tab
-    from eventlens.functions.time import local_format
-    from eventlens.operators.scan import bucketed_prefix
-    from eventlens.sinks.files import clustered
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lines = (batch.where(F.col("value").isNotNull())
-                 .withColumn("line", before_first_tab("value")))
-        numbered = bucketed_prefix(
-            lines, ["line"], F.floor(F.unix_seconds("msg_ts") / 3600),
-            [F.col("msg_ts"), F.col("msg_partition"), F.col("msg_offset")],
-            {"_n": ("count", F.lit(1))})
-        try:
-            before = latest_rows(read_batches(spark, state, LINE_COUNT_STATE)
-                                 .where(F.col(BATCH_ID) < batch_id), ["line"])
-        except AnalysisException as error:
-            if not no_state_yet(error):
-                raise
-            before = spark.createDataFrame([], LINE_COUNT_STATE)
-        rows = (numbered.join(before, "line", "left")
-                .withColumn("running_count", F.coalesce("line_count", F.lit(0)) + F.col("_n"))
-                .select("msg_partition", "msg_offset", "line", "running_count",
-                        local_format("msg_ts", zone, "yyyy").alias("year"),
-                        local_format("msg_ts", zone, "MMdd").alias("month_day"),
-                        local_format("msg_ts", zone, "HH").alias("hour"),
-                        F.lit(batch_id).cast("long").alias(BATCH_ID)))
-        rows.persist()
-        try:
-            (clustered(rows.drop(BATCH_ID),
-                       ["year", "month_day", "hour", "msg_partition", "msg_offset"])
-             .write.mode("overwrite").partitionBy("year", "month_day", "hour")
-             .parquet(f"{out}/{BATCH_ID}={batch_id}"))
-            (rows.groupBy("line").agg(F.max("running_count").alias("line_count"))
-             .write.mode("overwrite").parquet(f"{state}/{BATCH_ID}={batch_id}"))
-        finally:
-            rows.unpersist()
-
-    return write
-
-
-LINE_COUNT_SCHEMA = T.StructType([
-    T.StructField("msg_partition", T.IntegerType()),
-    T.StructField("msg_offset", T.LongType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("running_count", T.LongType()),
-    T.StructField("year", T.StringType()),
-    T.StructField("month_day", T.StringType()),
-    T.StructField("hour", T.StringType()),
-])
-
-
-def run_line_counts(spark: SparkSession, sources: Sequence[str], run: str,
-                    topic: str = "words") -> DataFrame:
-    """Running counts of each word-message line, resumable from ``run``."""
-    use_utc(spark)
-    messages = read_stream(spark, sources, "queue_messages").where(
-        ~F.col(END_MARKER) & (F.col("topic") == topic))
-    run_until_caught_up(messages.writeStream.option("checkpointLocation", f"{run}/checkpoint")
-                        .foreachBatch(line_count_writer(spark, f"{run}/state", f"{run}/out")))
-    return read_batches(spark, f"{run}/out", LINE_COUNT_SCHEMA).drop(BATCH_ID)
+def queue_topic_ingest(spark: SparkSession, folder: str, topic: str = "words") -> DataFrame:
+    run = job_folder(spark, "queue_topic_ingest")
+    return run_topic_ingest(spark, [table_path(folder, "queue_messages")],
+                            read_table(spark, folder, "offset_store"), topic, f"{run}/out",
+                            f"{run}/checkpoint")
 
 
 # ---------------------------------------------------------------- visitors
@@ -614,11 +386,6 @@ def run_unique_visitors(spark: SparkSession, sources: Sequence[str], out: str,
     return spark.read.schema(counts.schema).parquet(out)
 
 
-def word_line_running_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return run_line_counts(spark, [table_path(folder, "queue_messages")],
-                           job_folder(spark, "word_line_running_counts"))
-
-
 # ---------------------------------------------------------------- revised top-N
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from eventlens.plans import (ads, enrichment, logins, marketing, orders, people, positions,
                              profiles, sessions, ticks, topics, traffic)
+from eventlens.streaming import jobs, publish
 from oracle import assert_same
 
 CASES = [
@@ -27,11 +28,11 @@ CASES = [
     (orders, "tx_receipt_match"), (orders, "payment_reconciliation"),
     (orders, "reconciliation_daily_summary"), (orders, "payment_channel_daily"),
     (orders, "order_log_ingest"), (orders, "receipt_channel_spellings"),
-    (enrichment, "dictionary_snapshot_parse"), (enrichment, "dictionary_change_detection"),
+    (enrichment, "dictionary_snapshot_parse"),
     (enrichment, "dictionary_changes"), (enrichment, "country_code_lookup"),
     (enrichment, "country_code_temporal_lookup"), (enrichment, "country_code_expiring_lookup"),
     (enrichment, "country_code_side_route"), (enrichment, "country_hourly_counts"),
-    (enrichment, "enriched_codes_publish"), (enrichment, "dictionary_tagged_union"),
+    (enrichment, "dictionary_tagged_union"),
     (ticks, "tick_tumbling_sums"), (ticks, "tick_sliding_sums"), (ticks, "tick_sessions"),
     (ticks, "tick_count_window_pairs"), (ticks, "tick_count_trigger_sums"),
     (ticks, "tick_count_trigger_rows"), (ticks, "tick_running_totals"),
@@ -43,7 +44,6 @@ CASES = [
     (topics, "hot_activity_top_n"), (topics, "hot_activity_top_n_late"),
     (topics, "blocklisted_click_filter"), (topics, "click_line_hourly_rows"),
     (topics, "word_text_rows"), (topics, "offsets_at_time"),
-    (positions, "queue_topic_ingest"),
     (people, "ip_address_numbers"), (people, "people_labels"), (people, "mean_age"),
     (sessions, "login_session_flush"), (sessions, "login_marketing_session_join"),
     (sessions, "login_marketing_session_cogroup"),
@@ -63,6 +63,16 @@ def test_matches_reference_sql_odd(spark, odd_dir, module, name):
                 odd_dir)
 
 
+@pytest.mark.parametrize("job,sql", [
+    (jobs.queue_topic_ingest, positions.QUEUE_TOPIC_INGEST_SQL),
+    (jobs.dictionary_change_detection, enrichment.DICTIONARY_CHANGE_DETECTION_SQL),
+    (jobs.country_code_expiring_stream, enrichment.COUNTRY_CODE_EXPIRING_LOOKUP_SQL),
+    (publish.enriched_codes_publish, enrichment.ENRICHED_CODES_PUBLISH_SQL)], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_resumable_jobs_match_reference_sql(spark, small_dir, odd_dir, job, sql):
+    assert_same(job(spark, small_dir), sql, small_dir)
+    assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
 def test_text_archives_hold_their_rows(spark, small_dir):
     assert_same(topics.click_line_hourly_archive(spark, small_dir),
                 topics.CLICK_LINE_HOURLY_ROWS_SQL, small_dir)

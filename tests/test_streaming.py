@@ -72,24 +72,6 @@ def test_topic_ingest_stream_from_positions(spark, small_dir):
     assert_same(out, positions.QUEUE_TOPIC_INGEST_SQL, small_dir)
 
 
-def test_line_counts_stream_resumes(spark, small_dir):
-    run = tempfile.mkdtemp(prefix="lines-stream-")
-    feed = os.path.join(run, "feed")
-    staged = os.path.join(run, "staged")
-    os.makedirs(feed)
-    os.makedirs(staged)
-    table = pq.read_table(os.path.join(small_dir, "queue_messages.parquet")).sort_by("msg_ts")
-    half = table.num_rows // 2
-    first, second = os.path.join(staged, "a.parquet"), os.path.join(staged, "b.parquet")
-    pq.write_table(table.slice(0, half), first)
-    pq.write_table(table.slice(half), second)
-    os.rename(first, os.path.join(feed, "a.parquet"))
-    jobs.run_line_counts(spark, [feed], f"{run}/job")
-    os.rename(second, os.path.join(feed, "b.parquet"))
-    out = jobs.run_line_counts(spark, [feed], f"{run}/job")
-    assert_same(out, topics.WORD_LINE_RUNNING_COUNTS_SQL, small_dir)
-
-
 def test_unique_visitors_stream(spark, small_dir):
     from pyspark.sql import types as T
 
