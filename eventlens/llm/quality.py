@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -64,14 +64,16 @@ def train(labelled: DataFrame) -> PipelineModel:
     the session, which may not be sent to tasks.
     """
     folder = job_folder(labelled.sparkSession, "quality-model")
-    stages = [
-        CountVectorizer(vocabSize=WORD_FEATURES, minDF=WORD_TEXTS, binary=True,
-                        inputCol="parts", outputCol="word_vector"),
-        VectorAssembler(inputCols=["word_vector", "letter_share", "capital_share", "distinct_share"],
-                        outputCol="features"),
-        LogisticRegression(labelCol="label", maxIter=ITERATIONS, regParam=PENALTY, elasticNetParam=1.0),
-    ]
-    Pipeline(stages=stages).fit(with_features(labelled)).save(folder)
+    featured = with_features(labelled)
+    words = CountVectorizer(vocabSize=WORD_FEATURES, minDF=WORD_TEXTS, binary=True,
+                            inputCol="parts", outputCol="word_vector").fit(featured)
+    joined = VectorAssembler(inputCols=["word_vector", "letter_share", "capital_share", "distinct_share"],
+                             outputCol="features")
+    # Every step of the regression sends out its input's plan: without the stored
+    # vectors that holds a description of each feature.
+    vectors = joined.transform(words.transform(featured)).select("label", "features").withMetadata("features", {})
+    regression = LogisticRegression(labelCol="label", maxIter=ITERATIONS, regParam=PENALTY, elasticNetParam=1.0)
+    PipelineModel([words, joined, regression.fit(stored(vectors, "quality-vectors"))]).save(folder)
     return PipelineModel.load(folder)
 
 
