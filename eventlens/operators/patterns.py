@@ -73,9 +73,9 @@ aggregate(
                'out', CAST(array() AS ARRAY<STRUCT<f: BIGINT, l: BIGINT, c: BIGINT>>)),
   (acc, e) -> CASE
     WHEN e.kind = 1 AND acc.s IS NOT NULL AND e.ts <= acc.s + {within}
-      THEN named_struct('s', acc.s, 'c', acc.c + 1, 'l', e.ts, 'out', acc.out)
+      THEN named_struct('s', acc.s, 'c', acc.c + e.n, 'l', e.ts, 'out', acc.out)
     WHEN e.kind = 1
-      THEN named_struct('s', e.ts, 'c', CAST(1 AS BIGINT), 'l', e.ts, 'out',
+      THEN named_struct('s', e.ts, 'c', e.n, 'l', e.ts, 'out',
              CASE WHEN acc.s IS NOT NULL AND acc.c >= {n}
                   THEN array_append(acc.out, named_struct('f', acc.s, 'l', acc.l, 'c', acc.c))
                   ELSE acc.out END)
@@ -114,7 +114,8 @@ def failure_bursts(df: DataFrame, key: str, ts: str, is_fail: Column, is_reset:
     """Bursts of at least ``n`` failures inside ``[t0, t0 + within]``.
 
     The first failure outside an open burst opens one; a reset inside it
-    cancels it.  Rows of other kinds are ignored.
+    cancels it.  Rows of other kinds are ignored.  Rows of one kind and second
+    are counted first, so a chunk has at most two entries a second.
 
     Where a burst starts depends on all earlier failures of a key, so the
     rows are cut into chunks of ``bucket_size`` per key and each chunk is
@@ -129,12 +130,13 @@ def failure_bursts(df: DataFrame, key: str, ts: str, is_fail: Column, is_reset:
     Returns key, ``first_ts``, ``last_ts``, ``fail_count``.
     """
     rel = (df.where(is_fail | is_reset)
-           .select(key, ts, F.when(is_reset, 0).otherwise(1).alias("_kind")))
+           .groupBy(key, ts, F.when(is_reset, 0).otherwise(1).alias("_kind"))
+           .agg(F.count(F.lit(1)).alias("_n")))
     rows = with_halo(rel, ts, bucket_size, within)
     chunks = (rows.groupBy(key, F.col(TBUCKET).alias("chunk"))
               .agg(F.array_sort(F.collect_list(F.struct(
                   F.col(ts).alias("ts"), F.col("_kind").alias("kind"),
-                  F.col(HALO).alias("halo")))).alias("events")))
+                  F.col(HALO).alias("halo"), F.col("_n").alias("n")))).alias("events")))
     starts = F.array_union(
         F.array(F.lit(None).cast("long")),
         F.array_distinct(F.transform(

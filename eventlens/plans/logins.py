@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import from_seconds, utc_date_of_seconds
 from eventlens.operators import patterns
+from eventlens.operators.scan import bucketed_prefix
 from eventlens.session import use_utc
 from eventlens.sources.tables import read_table
 
@@ -165,3 +166,55 @@ pairs AS (
 SELECT daily.*, coalesce(pairs.n, 0) AS close_pairs
 FROM daily LEFT JOIN pairs ON daily.user_id = pairs.user_id AND daily.login_date = pairs.d
 """
+
+
+def account_takeovers(logins: DataFrame) -> DataFrame:
+    """Successful logins after bursts of failures, and whether their address is new to the user.
+
+    A login is a second with a success.  The failures and bursts since the
+    user's login before it are its own; they are told apart by how many logins
+    came before them, a running count.
+    """
+    rows = logins.where(F.col("ts_s").isNotNull())
+    address = F.when(F.col("ip") != "", F.col("ip"))
+    successes = rows.where(is_success())
+    found = successes.groupBy("user_id", "ts_s").agg(F.min(address).alias("login_ip"))
+    fails = rows.where(is_fail()).groupBy("user_id", "ts_s").agg(F.count(F.lit(1)).alias("fails"))
+    bursts = patterns.failure_bursts(rows, "user_id", "ts_s", is_fail(), is_success())
+    none = F.lit(0).cast("long")
+    events = (found.select("user_id", "ts_s", F.lit(1).alias("login"), "login_ip", none.alias("fails"), none.alias("bursts"))
+              .union(fails.select("user_id", "ts_s", F.lit(0), F.lit(None), "fails", none))
+              .union(bursts.select("user_id", "first_ts", F.lit(0), F.lit(None), none, F.lit(1).cast("long"))))
+    spans = bucketed_prefix(events, ["user_id"], F.floor(F.col("ts_s") / 86400), [F.col("ts_s"), F.col("login").desc()],
+                            {"span": ("sum", F.col("login"))}, inclusive=False)
+    attacked = (spans.groupBy("user_id", F.coalesce("span", F.lit(0)).alias("span"))
+                .agg(F.max(F.when(F.col("login") == 1, F.col("ts_s"))).alias("ts_s"), F.max("login_ip").alias("login_ip"),
+                     F.sum("bursts").alias("burst_count"), F.sum("fails").alias("fail_count"))
+                .where(F.col("ts_s").isNotNull() & (F.col("burst_count") > 0)))
+    known = (successes.groupBy("user_id", F.col("ip").alias("login_ip")).agg(F.min("ts_s").alias("known_s")))
+    return attacked.join(known, ["user_id", "login_ip"], "left").select(
+        "user_id", from_seconds("ts_s").alias("login_ts"), "login_ip", "burst_count", "fail_count",
+        (F.col("known_s") >= F.col("ts_s")).alias("new_address"))
+
+
+def account_takeover_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins that may be account takeovers."""
+    return account_takeovers(login_log(spark, folder))
+
+
+ACCOUNT_TAKEOVER_REPORT_SQL = f"""
+WITH s AS (SELECT user_id, ts_s, ip FROM login_log WHERE login_state = 'success' AND ts_s IS NOT NULL),
+l AS (
+  SELECT user_id, ts_s, min(ip) FILTER (WHERE ip <> '') AS ip,
+         coalesce(lag(ts_s) OVER (PARTITION BY user_id ORDER BY ts_s), -1) AS since
+  FROM s GROUP BY user_id, ts_s
+), b AS (SELECT user_id, epoch(first_fail_ts)::BIGINT AS t FROM ({LOGIN_FAILURE_BURSTS_SQL}))
+SELECT * FROM (
+  SELECT user_id, make_timestamp(ts_s * 1000000) AS login_ts, ip AS login_ip,
+         (SELECT count(*) FROM b WHERE b.user_id = l.user_id AND b.t >= l.since AND b.t < l.ts_s) AS burst_count,
+         (SELECT count(*) FROM login_log f WHERE f.login_state = 'fail' AND f.user_id = l.user_id
+            AND f.ts_s >= l.since AND f.ts_s < l.ts_s) AS fail_count,
+         CASE WHEN ip IS NOT NULL THEN
+           (SELECT count(*) FROM s WHERE s.user_id = l.user_id AND s.ip = l.ip AND s.ts_s < l.ts_s) = 0 END AS new_address
+  FROM l) WHERE burst_count > 0
+"""

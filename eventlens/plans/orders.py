@@ -192,28 +192,33 @@ TX_RECEIPT_MATCH_SQL = _PAIRS
 RECON_COLUMNS = ["status", "tx_id", "order_id", "pay_ts", "receipt_ts", "pay_channel"]
 
 
+def reconciliation(pay: DataFrame, rec: DataFrame, before: int = RECEIPT_BEFORE_S,
+                   after: int = RECEIPT_AFTER_S) -> DataFrame:
+    """Matched pairs, payments without receipt and receipts without payment.
+
+    One full outer join by transaction finds all three; a transaction has few
+    rows, so its times need no buckets.
+    """
+    receipt = rec.withColumnRenamed("tx_id", "receipt_tx")
+    delay = F.col("receipt_s") - F.col("pay_s")
+    joined = pay.join(receipt, (F.col("tx_id") == F.col("receipt_tx")) & delay.between(-before, after), "full")
+    status = (F.when(F.col("receipt_s").isNull(), "no_receipt").when(F.col("pay_s").isNull(), "no_payment")
+              .otherwise("matched"))
+    return joined.select(status.alias("status"), F.coalesce("tx_id", "receipt_tx").alias("tx_id"), "order_id",
+                         from_seconds("pay_s").alias("pay_ts"), from_seconds("receipt_s").alias("receipt_ts"),
+                         "pay_channel")
+
+
 def reconcile(pay: DataFrame, rec: DataFrame, before: int = RECEIPT_BEFORE_S,
               after: int = RECEIPT_AFTER_S) -> dict[str, DataFrame]:
-    """Matched pairs, payments without receipt and receipts without payment."""
-    matched = matched_receipts(pay, rec, before, after).withColumn("status", F.lit("matched"))
-    no_receipt = (range_join(pay, rec, "tx_id", "pay_s", "receipt_s", -before, after, "left_anti")
-                  .select(F.lit("no_receipt").alias("status"), "tx_id", "order_id",
-                          from_seconds("pay_s").alias("pay_ts"),
-                          F.lit(None).cast("timestamp").alias("receipt_ts"),
-                          F.lit(None).cast("string").alias("pay_channel")))
-    no_payment = (range_join(pay, rec, "tx_id", "pay_s", "receipt_s", -before, after, "right_anti")
-                  .select(F.lit("no_payment").alias("status"), "tx_id",
-                          F.lit(None).cast("long").alias("order_id"),
-                          F.lit(None).cast("timestamp").alias("pay_ts"),
-                          from_seconds("receipt_s").alias("receipt_ts"), "pay_channel"))
-    return {"matched": matched.select(*RECON_COLUMNS), "no_receipt": no_receipt,
-            "no_payment": no_payment}
+    """The reconciliation as one DataFrame for each outcome."""
+    rows = reconciliation(pay, rec, before, after)
+    return {status: rows.where(F.col("status") == status) for status in ("matched", "no_receipt", "no_payment")}
 
 
 def reconciled(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of all three reconciliation outcomes."""
-    routes = reconcile(payments(order_log(spark, folder)), receipts(receipt_log(spark, folder)))
-    return routes["matched"].unionByName(routes["no_receipt"]).unionByName(routes["no_payment"])
+    return reconciliation(payments(order_log(spark, folder)), receipts(receipt_log(spark, folder)))
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,3 +338,43 @@ SELECT pay_channel, lower(trim(pay_channel)) AS normalised_channel, count(*) AS
        pay_channel = lower(trim(pay_channel)) AS is_normal
 FROM ({_PAIRS}) GROUP BY pay_channel
 """
+
+
+# ---------------------------------------------------------------- settlement
+
+
+def order_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each order got: unpaid, unconfirmed, settled, refunded or refunded without payment.
+
+    A payment is settled by a receipt of its transaction from 3 s before to
+    5 s after it.  Times are the earliest of their kind.
+    """
+    log, events = order_log(spark, folder), ("create", "pay", "refund")
+    firsts = log.where(F.col("event_type").isin(*events)).groupBy("order_id").agg(
+        *[F.min(F.when(F.col("event_type") == e, F.col("ts_s"))).alias(f"{e}_s") for e in events])
+    confirmed = (range_join(payments(log).withColumnRenamed("pay_s", "paid_s"), receipts(receipt_log(spark, folder)),
+                            "tx_id", "paid_s", "receipt_s", -RECEIPT_BEFORE_S, RECEIPT_AFTER_S)
+                 .groupBy("order_id").agg(F.min("receipt_s").alias("receipt_s")))
+    paid, refunded = F.col("pay_s").isNotNull(), F.col("refund_s").isNotNull()
+    settlement = (F.when(refunded & ~paid, "refund_without_payment").when(refunded, "refunded")
+                  .when(paid & F.col("receipt_s").isNotNull(), "settled").when(paid, "unconfirmed")
+                  .otherwise("unpaid"))
+    return firsts.join(confirmed, "order_id", "left").select(
+        "order_id", settlement.alias("settlement"),
+        *[from_seconds(f"{e}_s").alias(f"{e}_ts") for e in ("create", "pay", "receipt", "refund")])
+
+
+ORDER_SETTLEMENT_SQL = f"""
+WITH o AS (
+  SELECT order_id, min(ts_s) FILTER (WHERE event_type = 'create') AS c,
+         min(ts_s) FILTER (WHERE event_type = 'pay') AS p, min(ts_s) FILTER (WHERE event_type = 'refund') AS f
+  FROM order_log WHERE event_type IN ('create', 'pay', 'refund') GROUP BY 1
+), r AS (SELECT order_id, min(receipt_ts) AS receipt_ts FROM ({_PAIRS}) GROUP BY 1)
+SELECT o.order_id,
+       CASE WHEN f IS NOT NULL AND p IS NULL THEN 'refund_without_payment' WHEN f IS NOT NULL THEN 'refunded'
+            WHEN receipt_ts IS NOT NULL THEN 'settled' WHEN p IS NOT NULL THEN 'unconfirmed'
+            ELSE 'unpaid' END AS settlement,
+       make_timestamp(c * 1000000) AS create_ts, make_timestamp(p * 1000000) AS pay_ts, receipt_ts,
+       make_timestamp(f * 1000000) AS refund_ts
+FROM o LEFT JOIN r USING (order_id)
+"""

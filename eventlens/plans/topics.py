@@ -19,7 +19,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import bucketed_prefix
 from eventlens.operators.windows import sliding
 from eventlens.session import job_folder, use_utc
-from eventlens.sinks.files import clustered, write_partitioned_parquet
+from eventlens.sinks.files import write_partitioned_parquet
 from eventlens.sources.logs import published, split_rejects
 from eventlens.sources.tables import read_table
 
@@ -417,22 +417,26 @@ def hourly_text_rows(df: DataFrame, pattern: str, zone: str = SHANGHAI) -> DataF
         local_format("msg_ts", zone, pattern).alias("bucket"), F.col("value").alias("line"))
 
 
-def write_text_buckets(rows: DataFrame, path: str, run: str = "all",
-                       max_records_per_file: int = 100_000) -> None:
+def write_text_buckets(rows: DataFrame, path: str, run: str = "all", max_bytes: int = 10 << 20) -> None:
     """Write lines as UTF-8 text, one folder per bucket with one per run in it.
 
-    Writing the same run again replaces its lines; those of other runs and
-    other buckets stay.
+    A running size over each bucket's lines decides the file of a line, so no
+    file is larger than ``max_bytes``, unless one line alone takes over half
+    of that.  Writing the same run again replaces its lines; those of other
+    runs and other buckets stay.
     """
-    (clustered(rows, ["bucket", "line"]).withColumn("run", F.lit(run)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy("bucket", "run").text(path))
+    order = F.xxhash64("line")
+    sized = bucketed_prefix(rows, ["bucket"], F.shiftright(order, 56), [order],
+                            {"_end": ("sum", F.octet_length("line") + 1)})
+    files = sized.select("bucket", F.lit(run).alias("run"), "line",
+                         F.floor(F.col("_end") / (max_bytes // 2)).alias("part"))
+    (files.repartition("bucket", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "run", "part").text(path))
 
 
 def read_text_buckets(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all runs."""
-    return (spark.read.schema("value string, bucket string, run string").text(path)
+    return (spark.read.schema("value string, bucket string, run string, part long").text(path)
             .select("bucket", F.col("value").alias("line")))
 
 
@@ -458,14 +462,6 @@ def click_line_hourly_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_text_buckets(spark, path)
 
 
-def word_text_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export word messages into ``yyyy-MM-dd-HH`` text folders (Shanghai
-    time) and return what the written files hold."""
-    path = job_folder(spark, "word_text_export")
-    write_text_buckets(word_text_rows(spark, folder), path)
-    return read_text_buckets(spark, path)
-
-
 WORD_TEXT_ROWS_SQL = """
 SELECT strftime(CAST(msg_ts AS TIMESTAMP) + INTERVAL 8 HOUR, '%Y-%m-%d-%H') AS bucket, value AS line
 FROM queue_messages WHERE topic = 'words' AND value IS NOT NULL

@@ -7,8 +7,8 @@ repeated keys, dirty values)."""
 import pytest
 
 from eventlens.plans import (ads, enrichment, logins, marketing, orders, people, positions,
-                             profiles, sessions, ticks, topics, traffic)
-from eventlens.streaming import jobs, publish
+                             profiles, sessions, shoppers, ticks, topics, traffic)
+from eventlens.streaming import archive, jobs, publish
 from oracle import assert_same
 
 CASES = [
@@ -48,6 +48,8 @@ CASES = [
     (sessions, "login_session_flush"), (sessions, "login_marketing_session_join"),
     (sessions, "login_marketing_session_cogroup"),
     (profiles, "user_daily_profile"),
+    (orders, "order_settlement"), (positions, "consumer_lag_report"), (logins, "account_takeover_report"),
+    (shoppers, "shop_visits"), (shoppers, "purchase_ad_attribution"),
 ]
 
 
@@ -76,7 +78,7 @@ def test_resumable_jobs_match_reference_sql(spark, small_dir, odd_dir, job, sql)
 def test_text_archives_hold_their_rows(spark, small_dir):
     assert_same(topics.click_line_hourly_archive(spark, small_dir),
                 topics.CLICK_LINE_HOURLY_ROWS_SQL, small_dir)
-    assert_same(topics.word_text_export(spark, small_dir), topics.WORD_TEXT_ROWS_SQL, small_dir)
+    assert_same(archive.word_text_export(spark, small_dir), topics.WORD_TEXT_ROWS_SQL, small_dir)
 
 
 def test_wide_sliding_window_counts(spark, small_dir):
