@@ -9,6 +9,7 @@ from eventlens.functions.time import utc_date_of_millis, utc_date_of_seconds
 from eventlens.plans.logins import login_log
 from eventlens.plans.marketing import app_marketing
 from eventlens.plans.traffic import behavior_log
+from eventlens.sources.tables import task_count
 
 PROFILE_COLUMNS = ["page_views", "purchases", "distinct_items", "login_fails",
                    "login_successes", "marketing_events"]
@@ -17,19 +18,24 @@ PROFILE_COLUMNS = ["page_views", "purchases", "distinct_items", "login_fails",
 def user_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One row per user and UTC day seen in any of the three logs.
 
-    Each log is aggregated to (day, user) on its own (map-side combined),
-    the three partial rows are unioned, and one more aggregation merges them:
-    no full outer joins, one shuffle for the merge.
+    Each log is aggregated to (day, user) on its own, the three partial rows
+    are unioned, and one more aggregation merges them: no full outer joins, one
+    shuffle for the merge.  Shop behaviour is first counted per item, in tasks
+    whose number follows the size of the log.
     """
     def zeros(*present: str):
         return [F.lit(0).cast("long").alias(c) for c in PROFILE_COLUMNS if c not in present]
 
-    shop = (behavior_log(spark, folder).where(F.col("ts_s").isNotNull())
-            .groupBy(utc_date_of_seconds("ts_s").alias("activity_date"), "user_id")
-            .agg(F.count(F.when(F.col("behavior") == "pv", 1)).alias("page_views"),
-                 F.count(F.when(F.col("behavior") == "buy", 1)).alias("purchases"),
-                 F.count_distinct(F.when(F.col("behavior") == "pv", F.col("item_id")))
-                 .alias("distinct_items")))
+    log = behavior_log(spark, folder)
+    item = ["activity_date", "user_id", "item_id"]
+    items = (log.where(F.col("ts_s").isNotNull())
+             .select(utc_date_of_seconds("ts_s").alias("activity_date"), "user_id", "item_id", "behavior")
+             .repartition(task_count(log), *item).groupBy(*item)
+             .agg(F.count(F.when(F.col("behavior") == "pv", 1)).alias("views"),
+                  F.count(F.when(F.col("behavior") == "buy", 1)).alias("bought")))
+    shop = (items.groupBy("activity_date", "user_id")
+            .agg(F.sum("views").alias("page_views"), F.sum("bought").alias("purchases"),
+                 F.count(F.when(F.col("views") > 0, F.col("item_id"))).alias("distinct_items")))
     logins = (login_log(spark, folder).where(F.col("ts_s").isNotNull())
               .groupBy(utc_date_of_seconds("ts_s").alias("activity_date"), "user_id")
               .agg(F.count(F.when(F.col("login_state") == "fail", 1)).alias("login_fails"),

@@ -6,6 +6,8 @@ file fails loudly instead of silently changing column types.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -118,6 +120,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def task_count(table: DataFrame, rows: int = 500_000) -> int:
+    """Number of tasks that get about ``rows`` rows each when ``table`` is shuffled.
+
+    With it the memory of a task stays the same while the table grows.  For a
+    table as read, Spark counts the rows from the Parquet footers.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, ceil(table.count() / rows))
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one Parquet table of ``folder`` as a file stream."""
