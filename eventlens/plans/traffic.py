@@ -15,7 +15,7 @@ from eventlens.operators import metrics
 from eventlens.operators.ranking import top_n
 from eventlens.session import use_utc
 from eventlens.sources.logs import published, split_rejects
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, task_count
 
 VALID_BEHAVIORS = ("pv", "cart", "fav", "buy")
 
@@ -58,10 +58,14 @@ WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL
 
 
 def behavior_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct log row with the number of copies delivered."""
+    """One row per distinct log row with the number of copies delivered.
+
+    Few rows have copies, so counting them before the shuffle would only fill
+    memory; the number of tasks after it follows the size of the log.
+    """
     cols = ["user_id", "item_id", "category_id", "behavior", "ts_s"]
-    return (behavior_log(spark, folder).groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("copies")))
+    log = behavior_log(spark, folder)
+    return log.repartition(task_count(log), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 BEHAVIOR_LOG_DEDUP_SQL = """

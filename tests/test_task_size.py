@@ -4,12 +4,13 @@ from functools import partial
 
 import pytest
 
-from eventlens.plans import profiles
+from eventlens.plans import profiles, traffic
 from eventlens.sources.tables import SCHEMAS, task_count
 
 
 @pytest.mark.parametrize("module,name", [
     (profiles, "user_daily_profile"),
+    (traffic, "behavior_log_dedup"),
 ], ids=lambda x: x if isinstance(x, str) else "")
 def test_tasks_follow_the_length_of_the_log(spark, tmp_path, monkeypatch, module, name):
     log = spark.range(20_000).selectExpr("id % 3000 AS user_id", "id AS item_id", "CAST(id % 9 AS int) AS category_id",
