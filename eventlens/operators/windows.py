@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,8 +92,6 @@ def sliding_sweep(df: DataFrame, ts_ms: Column, size_ms: int, slide_ms: int,
     non-empty pane, so bounded by the key's time span divided by the slide,
     however many rows the key has.
     """
-    from pyspark.sql import Window
-
     measures = {"_rows": F.count(F.lit(1))}
     for name, (fn, c) in aggs.items():
         measures[name] = F.count(c) if fn == "count" else F.sum(c)
@@ -150,28 +148,26 @@ def sessions(df: DataFrame, ts_ms: str, keys: Sequence[str], gap_ms: Column | in
             .drop("_start", "_end"))
 
 
-def session_starts(df: DataFrame, key: str, ts: str, gap: int,
-                   bucket_size: int = 3600) -> DataFrame:
+def session_starts(df: DataFrame, key: str, ts: str, gap: int, tasks: int | None = None) -> DataFrame:
     """Tag every row with the start of its session (``session_start``).
 
     Per key, a row more than ``gap`` after the previous row starts a new
-    session.  Gaps are found per (key, time bucket) with a halo of the
-    previous bucket's last ``gap`` seconds; session starts are then carried
-    forward by a bucketed running maximum.  A busy key is thus processed in
-    many tasks, and a session may span any number of buckets.
+    session.  Time is cut into slots as long as the gap, so the rows of a key
+    in one slot always share a session, and the first and last time of each
+    slot tell where sessions start.  Only these are ordered per key: as many
+    as its time span has slots, however many rows the key has.  The rows
+    themselves stay spread over keys and slots.  For a large table, ``tasks``
+    sets the number of tasks, so that each gets a fixed number of rows.
     """
-    from pyspark.sql import Window
-
-    from eventlens.operators.patterns import HALO, TBUCKET, with_halo
-
-    rows = with_halo(df, ts, bucket_size, gap)
-    w = Window.partitionBy(key, TBUCKET).orderBy(ts)
-    marked = (rows.withColumn("_prev_ts", F.lag(ts).over(w))
-              .where(~F.col(HALO))
-              .withColumn("_start", F.when(F.col("_prev_ts").isNull()
-                                           | (F.col(ts) - F.col("_prev_ts") > gap), F.col(ts)))
-              .drop("_prev_ts", HALO, TBUCKET))
-    tagged = bucketed_prefix(marked, [key], F.floor(F.col(ts) / bucket_size),
-                             [F.col(ts), F.col("_start").desc_nulls_last()],
-                             {"session_start": ("max", F.col("_start"))})
-    return tagged.drop("_start")
+    def dealt(rows: DataFrame, by: str) -> DataFrame:
+        return rows.repartition(tasks, by) if tasks else rows
+
+    # One struct of key and slot, itself never null, lets null keys match.
+    slot = F.struct(F.col(key).alias("key"), F.floor(F.col(ts) / max(gap, 1)).alias("slot"))
+    rows = dealt(df.withColumn("_slot", slot), "_slot")
+    times = rows.groupBy("_slot").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    w = Window.partitionBy("_slot.key").orderBy("_slot.slot")
+    pause = F.col("_first") - F.lag("_last").over(w)
+    opened = dealt(times, "_slot.key").select("_slot", F.when(pause.isNull() | (pause > gap), F.col("_first")).alias("_opens"))
+    starts = opened.select("_slot", F.max("_opens").over(w).alias("session_start"))
+    return rows.join(starts, "_slot").drop("_slot")

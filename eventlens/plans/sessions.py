@@ -1,8 +1,8 @@
 """Cross-feed user sessions: login events and app marketing events.
 
 Both feeds are merged per user in event time; a pause longer than the gap
-ends a session.  Session starts are found with ``session_starts`` (bucketed,
-so one very active user does not occupy a single task), and the session id
+ends a session.  Session starts are found with ``session_starts`` (by time
+slots, so one very active user does not occupy a single task), and the session id
 then serves as an equi-join key.
 """
 
@@ -38,8 +38,7 @@ def merged_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sessionized(spark: SparkSession, folder: str, gap_ms: int) -> DataFrame:
-    return session_starts(merged_feed(spark, folder), "user_id", "t", gap_ms,
-                          bucket_size=3_600_000)
+    return session_starts(merged_feed(spark, folder), "user_id", "t", gap_ms)
 
 
 def login_session_flush(spark: SparkSession, folder: str, gap_ms: int = 3000) -> DataFrame:

@@ -10,6 +10,7 @@ from eventlens.operators.scan import bucketed_prefix
 from eventlens.operators.windows import session_starts
 from eventlens.plans.ads import AD_CLICK_DAILY_CAP_SQL, ad_clicks, daily_cap
 from eventlens.plans.traffic import behavior_log
+from eventlens.sources.tables import task_count
 
 VISIT_GAP_S = 30 * 60
 CREDIT_S = 24 * 3600
@@ -17,8 +18,9 @@ CREDIT_S = 24 * 3600
 
 def shop_visits(spark: SparkSession, folder: str, gap: int = VISIT_GAP_S) -> DataFrame:
     """Visits of each shopper: runs of events with no pause of more than ``gap`` seconds."""
-    events = behavior_log(spark, folder).where(F.col("ts_s").isNotNull()).select("user_id", "behavior", "ts_s")
-    return (session_starts(events, "user_id", "ts_s", gap).groupBy("user_id", "session_start")
+    log = behavior_log(spark, folder)
+    events = log.where(F.col("ts_s").isNotNull()).select("user_id", "behavior", "ts_s")
+    return (session_starts(events, "user_id", "ts_s", gap, task_count(log)).groupBy("user_id", "session_start")
             .agg(F.max("ts_s").alias("end_s"), F.count(F.lit(1)).alias("event_count"),
                  F.count(F.when(F.col("behavior") == "pv", 1)).alias("page_views"),
                  F.count(F.when(F.col("behavior") == "buy", 1)).alias("purchases"))

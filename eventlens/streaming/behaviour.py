@@ -37,7 +37,7 @@ def session_step(gap_ms: int, results: Callable[[DataFrame], dict[str, DataFrame
     """
     def step(batch: MicroBatch) -> None:
         waiting = batch.carried("events", _EVENTS).where(~F.col("closed")).drop("session_start", "closed")
-        rows = session_starts(waiting.unionByName(batch.on_time()), "user_id", "t", gap_ms, HOUR_MS)
+        rows = session_starts(waiting.unionByName(batch.on_time()), "user_id", "t", gap_ms)
         ends = rows.groupBy("user_id", "session_start").agg(F.max("t").alias("last"))
         marked = rows.join(ends, ["user_id", "session_start"]).withColumn("closed", batch.complete(F.col("last") + gap_ms))
         events = batch.carry("events", marked.select(*names(_EVENTS)))

@@ -1,15 +1,18 @@
-"""The shop's queries use more tasks for a longer log."""
+"""The shop's queries use more tasks for a longer log, and session starts need no fixed time buckets."""
 
+import random
 from functools import partial
 
 import pytest
 
-from eventlens.plans import profiles, traffic
+from eventlens.operators.windows import session_starts
+from eventlens.plans import profiles, shoppers, traffic
 from eventlens.sources.tables import SCHEMAS, task_count
 
 
 @pytest.mark.parametrize("module,name", [
     (profiles, "user_daily_profile"),
+    (shoppers, "shop_visits"),
     (traffic, "behavior_log_dedup"),
 ], ids=lambda x: x if isinstance(x, str) else "")
 def test_tasks_follow_the_length_of_the_log(spark, tmp_path, monkeypatch, module, name):
@@ -28,3 +31,17 @@ def test_tasks_follow_the_length_of_the_log(spark, tmp_path, monkeypatch, module
     status = context.statusTracker()
     stages = {s for job in status.getJobIdsForGroup(name) for s in status.getJobInfo(job).stageIds}
     assert 20 in {info.numTasks for s in stages if (info := status.getStageInfo(s))}
+
+
+@pytest.mark.parametrize("gap", [0, 7, 1800, 5000])
+@pytest.mark.parametrize("tasks", [None, 3])
+def test_session_starts_for_any_gap(spark, gap, tasks):
+    rnd = random.Random(gap)
+    rows = [(rnd.choice(["a", "a", "b", None]), rnd.randrange(-40, 40) * max(gap, 1) // 2 + rnd.randrange(3)) for _ in range(60)]
+    expected, last = [], {}
+    for k, t in sorted(rows, key=lambda r: r[1]):
+        start = last[k][1] if k in last and t - last[k][0] <= gap else t
+        last[k] = (t, start)
+        expected.append((k, t, start))
+    got = session_starts(spark.createDataFrame(rows, "k string, t long"), "k", "t", gap, tasks)
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, expected))
