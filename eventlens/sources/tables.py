@@ -123,8 +123,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def task_count(table: DataFrame, rows: int = 500_000) -> int:
     """Number of tasks that get about ``rows`` rows each when ``table`` is shuffled.
 
-    With it the memory of a task stays the same while the table grows.  For a
-    table as read, Spark counts the rows from the Parquet footers.
+    With it the memory of a task after the shuffle stays the same while the
+    table grows.  For a table as read, Spark counts the rows from the Parquet
+    footers.
     """
     return max(table.sparkSession.sparkContext.defaultParallelism, ceil(table.count() / rows))
 
