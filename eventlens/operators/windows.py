shop_visits: sum up time slots before finding visits

Symptom: shop_visits wrote 498 MB of shuffle data for 0.08 GB of behaviour log, six times what it read.
Evidence: The log was read and shuffled twice, once whole and once for the slot times, then joined with the slots by a sort-merge join and shuffled again per visit.
Fix: session_starts can return one row per user and time slot with its counts. The slots are ordered per user, and visits are summed up in the same task, without the join and its shuffles.
Effect: at 1 GB of input CPU 894 -> 600 s, shuffle 5.38 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.39 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 176 MB; at 6 GB of input CPU 4165 -> 2652 s, shuffle 33.66 -> 15.03 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.35 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 764 -> 537 s, shuffle 4.61 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 143 MB.

@@ -148,7 +148,8 @@ def sessions(df: DataFrame, ts_ms: str, keys: Sequence[str], gap_ms: Column | in
             .drop("_start", "_end"))
 
 
-def session_starts(df: DataFrame, key: str, ts: str, gap: int, tasks: int | None = None) -> DataFrame:
+def session_starts(df: DataFrame, key: str, ts: str, gap: int, tasks: int | None = None,
+                   totals: dict[str, Column] | None = None) -> DataFrame:
     """Tag every row with the start of its session (``session_start``).
 
     Per key, a row more than ``gap`` after the previous row starts a new
@@ -158,16 +159,30 @@ def session_starts(df: DataFrame, key: str, ts: str, gap: int, tasks: int | None
     as its time span has slots, however many rows the key has.  The rows
     themselves stay spread over keys and slots.  For a large table, ``tasks``
     sets the number of tasks, so that each gets a fixed number of rows.
-    """
-    def dealt(rows: DataFrame, by: str) -> DataFrame:
-        return rows.repartition(tasks, by) if tasks else rows
 
+    With ``totals``, aggregates by name, the result has one row per key and
+    slot in place of the single rows: the last time in it and these totals.  A
+    job that only sums up sessions needs no more, and nothing is joined.
+    """
+    def dealt(rows: DataFrame, *by: str, share: int = 1) -> DataFrame:
+        return rows.repartition(share * tasks, *by) if tasks else rows
+
+    def started(times: DataFrame, by: str, order: str, *kept: str) -> DataFrame:
+        w = Window.partitionBy(by).orderBy(order)
+        pause = F.col("_first") - F.lag("_last").over(w)
+        opens = F.when(pause.isNull() | (pause > gap), F.col("_first"))
+        # A task that also sums up sessions gets half the rows, as it holds their sums besides.
+        opened = dealt(times, by, share=2 if totals else 1).select(*kept, opens.alias("_opens"))
+        return opened.select(*kept, F.max("_opens").over(w).alias("session_start"))
+
+    slot = F.floor(F.col(ts) / max(gap, 1))
+    ends = [F.min(ts).alias("_first"), F.max(ts).alias("_last")]
+    if totals:
+        slots = (dealt(df.withColumn("_slot", slot), key, "_slot").groupBy(key, "_slot")
+                 .agg(*ends, *[c.alias(name) for name, c in totals.items()]))
+        return (started(slots, key, "_slot", key, "_slot", "_last", *totals)
+                .select(key, F.col("_last").alias(ts), *totals, "session_start"))
     # One struct of key and slot, itself never null, lets null keys match.
-    slot = F.struct(F.col(key).alias("key"), F.floor(F.col(ts) / max(gap, 1)).alias("slot"))
-    rows = dealt(df.withColumn("_slot", slot), "_slot")
-    times = rows.groupBy("_slot").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
-    w = Window.partitionBy("_slot.key").orderBy("_slot.slot")
-    pause = F.col("_first") - F.lag("_last").over(w)
-    opened = dealt(times, "_slot.key").select("_slot", F.when(pause.isNull() | (pause > gap), F.col("_first")).alias("_opens"))
-    starts = opened.select("_slot", F.max("_opens").over(w).alias("session_start"))
+    rows = dealt(df.withColumn("_slot", F.struct(F.col(key).alias("key"), slot.alias("slot"))), "_slot")
+    starts = started(rows.groupBy("_slot").agg(*ends), "_slot.key", "_slot.slot", "_slot")
     return rows.join(starts, "_slot").drop("_slot")

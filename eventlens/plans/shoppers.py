@@ -20,10 +20,11 @@ def shop_visits(spark: SparkSession, folder: str, gap: int = VISIT_GAP_S) -> Dat
     """Visits of each shopper: runs of events with no pause of more than ``gap`` seconds."""
     log = behavior_log(spark, folder)
     events = log.where(F.col("ts_s").isNotNull()).select("user_id", "behavior", "ts_s")
-    return (session_starts(events, "user_id", "ts_s", gap, task_count(log)).groupBy("user_id", "session_start")
-            .agg(F.max("ts_s").alias("end_s"), F.count(F.lit(1)).alias("event_count"),
-                 F.count(F.when(F.col("behavior") == "pv", 1)).alias("page_views"),
-                 F.count(F.when(F.col("behavior") == "buy", 1)).alias("purchases"))
+    totals = {"event_count": F.count(F.lit(1)),
+              "page_views": F.count(F.when(F.col("behavior") == "pv", 1)),
+              "purchases": F.count(F.when(F.col("behavior") == "buy", 1))}
+    return (session_starts(events, "user_id", "ts_s", gap, task_count(log), totals).groupBy("user_id", "session_start")
+            .agg(F.max("ts_s").alias("end_s"), *[F.sum(c).alias(c) for c in totals])
             .select("user_id", from_seconds("session_start").alias("visit_start"),
                     from_seconds("end_s").alias("visit_end"), "event_count", "page_views", "purchases"))
 

@@ -45,3 +45,22 @@ def test_session_starts_for_any_gap(spark, gap, tasks):
         expected.append((k, t, start))
     got = session_starts(spark.createDataFrame(rows, "k string, t long"), "k", "t", gap, tasks)
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, expected))
+
+
+def test_shop_visits_read_and_deal_the_log_once(spark, tmp_path):
+    rnd = random.Random(3)
+    rows = [(rnd.choice([1, 1, 2, None]), 5, 5, rnd.choice(["pv", "buy", "PV", None]), rnd.choice([None, rnd.randrange(-50, 50) * 900]))
+            for _ in range(150)]
+    spark.createDataFrame(rows + rows[:40], SCHEMAS["user_behavior"]).write.parquet(f"{tmp_path}/user_behavior.parquet")
+    expected, last = {}, {}
+    for user, _, _, behavior, t in sorted((r for r in rows + rows[:40] if r[4] is not None), key=lambda r: r[4]):
+        start = last[user][1] if user in last and t - last[user][0] <= 1800 else t
+        last[user] = (t, start)
+        _, n, views, bought = expected.get((user, start), (t, 0, 0, 0))
+        expected[user, start] = (t, n + 1, views + (behavior == "pv"), bought + (behavior == "buy"))
+    visits = shoppers.shop_visits(spark, str(tmp_path))
+    got = {(v.user_id, v.visit_start.timestamp()): (v.visit_end.timestamp(), v.event_count, v.page_views, v.purchases)
+           for v in visits.collect()}
+    assert got == expected
+    plan = visits._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "Join" not in plan
