@@ -114,8 +114,11 @@ def failure_bursts(df: DataFrame, key: str, ts: str, is_fail: Column, is_reset:
     """Bursts of at least ``n`` failures inside ``[t0, t0 + within]``.
 
     The first failure outside an open burst opens one; a reset inside it
-    cancels it.  Rows of other kinds are ignored.  Rows of one kind and second
-    are counted first, so a chunk has at most two entries a second.
+    cancels it.  Rows of other kinds are ignored, and so are rows without a
+    key or time.  Rows of one kind and second are counted first, so a chunk has
+    at most two entries a second.  Rows with no other failure within ``within``
+    change no burst; they are left out before the rest is gathered, except at
+    the edges of a chunk, where its neighbour's rows are not in sight.
 
     Where a burst starts depends on all earlier failures of a key, so the
     rows are cut into chunks of ``bucket_size`` per key and each chunk is
@@ -129,11 +132,16 @@ def failure_bursts(df: DataFrame, key: str, ts: str, is_fail: Column, is_reset:
 
     Returns key, ``first_ts``, ``last_ts``, ``fail_count``.
     """
-    rel = (df.where(is_fail | is_reset)
+    rel = (df.where((is_fail | is_reset) & F.col(key).isNotNull() & F.col(ts).isNotNull())
            .groupBy(key, ts, F.when(is_reset, 0).otherwise(1).alias("_kind"))
            .agg(F.count(F.lit(1)).alias("_n")))
     rows = with_halo(rel, ts, bucket_size, within)
-    chunks = (rows.groupBy(key, F.col(TBUCKET).alias("chunk"))
+    fails = F.when(F.col("_kind") == 1, F.col("_n")).otherwise(0)
+    around = Window.partitionBy(key, TBUCKET).orderBy(ts).rangeBetween(-within, within)
+    at_edge = F.col(HALO) | (F.col(ts) >= F.col(TBUCKET) + bucket_size - within)
+    close = (rows.withColumn("_around", F.sum(fails).over(around))
+             .where(at_edge | (F.col("_around") > fails) | (fails >= n)))
+    chunks = (close.groupBy(key, F.col(TBUCKET).alias("chunk"))
               .agg(F.array_sort(F.collect_list(F.struct(
                   F.col(ts).alias("ts"), F.col("_kind").alias("kind"),
                   F.col(HALO).alias("halo"), F.col("_n").alias("n")))).alias("events")))
@@ -149,9 +157,9 @@ def failure_bursts(df: DataFrame, key: str, ts: str, is_fail: Column, is_reset:
     path = (runs.groupBy(key)
             .agg(F.collect_list(F.struct("chunk", "cand", "exit")).alias("runs"))
             .select(key, F.explode(F.expr(_CHOOSE_PATH.format(chunk=bucket_size))).alias("_p"))
-            .select(key, F.col("_p.chunk").alias("_pc"), F.col("_p.cand").alias("_pcand")))
-    chosen = runs.join(path, (runs[key] == path[key]) & (runs["chunk"] == path["_pc"])
-                       & runs["cand"].eqNullSafe(path["_pcand"]), "left_semi")
+            .select(key, F.struct("_p.chunk", "_p.cand").alias("_run")))
+    # A struct is never null, so the join adds no filter to one of its sides and both share their shuffles.
+    chosen = runs.withColumn("_run", F.struct("chunk", "cand")).join(path, [key, "_run"], "left_semi")
     bursts = chosen.select(key, F.explode("out").alias("_b"))
     return bursts.select(key, F.col("_b.f").alias("first_ts"), F.col("_b.l").alias("last_ts"),
                          F.col("_b.c").alias("fail_count"))

@@ -92,6 +92,20 @@ def test_failure_bursts_across_small_buckets(spark):
     assert sorted(big.collect()) == sorted(small.collect())
 
 
+def test_failure_bursts_leave_out_rows_without_key_or_time(spark):
+    rows = [(u, t, "fail") for u in (1, None) for t in (0, 1, 1, 50, 100, None, None)]
+    out = patterns.failure_bursts(_logins(spark, rows), "user_id", "ts_s", _fail(), F.col("state") == "success")
+    assert [tuple(r) for r in out.collect()] == [(1, 0, 1, 3)]
+
+
+def test_failure_bursts_deal_their_rows_once(spark):
+    df = _logins(spark, [(u, 100 * t, "fail") for u in range(20) for t in range(30)] + [(1, 101, "fail")])
+    out = patterns.failure_bursts(df.repartition(2), "user_id", "ts_s", _fail(), F.col("state") == "success")
+    assert [tuple(r) for r in out.collect()] == [(1, 100, 101, 2)]
+    final_plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("Scan ExistingRDD") == 1
+
+
 def test_adjacent_failures(spark):
     df = _logins(spark, [(1, t, "fail") for t in (0, 2, 5, 6)])
     out = patterns.adjacent_pairs(df, "user_id", "ts_s", _fail(), 2)
